@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan",)
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -37,8 +37,17 @@ def _norm(v):
     return v
 
 
+def _key_part(x):
+    if isinstance(x, float):
+        return (False, "float", float(f"{x:.6g}"))
+    if isinstance(x, tuple):
+        return (False, "tuple", repr(tuple(_key_part(y) for y in x)))
+    return (x is None, repr(type(x)), x)
+
+
 def _sort_key(row):
-    return tuple((x is None, repr(type(x)), x if not isinstance(x, tuple) else repr(x)) for x in row)
+    # Floats are rounded only for ordering; values are compared unrounded.
+    return tuple(_key_part(x) for x in row)
 
 
 def _close(a, b) -> bool:
