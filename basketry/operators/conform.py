@@ -36,7 +36,7 @@ def rejected(typed_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     return typed_rows.where(missing)
 
 
-def _normalise_rows(rows: DataFrame, spec: FeedSpec) -> DataFrame:
+def normalise_rows(rows: DataFrame, spec: FeedSpec) -> DataFrame:
     """Row-wise cleaning steps that follow deduplication."""
     replaced = {}
     for c in spec.dates:
@@ -61,7 +61,7 @@ def cleaned(typed_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     two spellings of one date stay apart; rows equal only after cleaning
     therefore repeat in the output.
     """
-    return _normalise_rows(typed_rows.distinct(), spec)
+    return normalise_rows(typed_rows.dropDuplicates(), spec)
 
 
 def cleaned_set(typed_rows: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -70,12 +70,12 @@ def cleaned_set(typed_rows: DataFrame, spec: FeedSpec) -> DataFrame:
     Equal as a set to ``cleaned(...).distinct()`` but with a single shuffle:
     the row-wise steps run first and one deduplication follows.
     """
-    return _normalise_rows(typed_rows, spec).distinct()
+    return normalise_rows(typed_rows, spec).dropDuplicates()
 
 
 def exact_dedup(rows: DataFrame) -> DataFrame:
     """Each distinct row once, every column compared, NULL equal to NULL."""
-    return rows.distinct()
+    return rows.dropDuplicates()
 
 
 def multi_format_dates(raw_orders: DataFrame, column: str = "order_date") -> DataFrame:
