@@ -368,6 +368,7 @@ GROUP BY ALL
 # ---------------------------------------------------------------- late order drop
 
 LATE_DROP = _schema(("order_date", DateType()), ("orders", LongType()))
+BATCH_DAYS = _schema(("order_date", DateType()), ("orders", LongType()), ("latest", DateType()))
 
 
 def count_orders_dropping_late(
@@ -377,23 +378,45 @@ def count_orders_dropping_late(
     allowed_lateness_days: int = 30,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Orders per day, ignoring orders that arrive after the watermark has passed their day.
-
-    The watermark trails the latest order date seen by ``allowed_lateness_days``,
-    so the per-day state it covers is bounded and later rows are dropped.
+    """Orders per day, dropping orders dated more than ``allowed_lateness_days``
+    before the latest order date seen in earlier micro-batches.
+
+    Spark's own watermark only promises to keep rows inside the lateness; it
+    may or may not drop later ones.  Here the cut-off is explicit: every
+    micro-batch stores its per-day counts and its latest date under its
+    batch id, and reads the cut-off from the batches before it, so a replayed
+    batch rewrites exactly the same folder.
     """
     dated = _cleaned_order_rows(stream_feed(spark, order_source, ORDERS, max_files_per_trigger)).where(
         F.col("order_date").isNotNull()
     )
-    per_day = (
-        dated.withColumn("_at", F.col("order_date").cast("timestamp"))
-        .withWatermark("_at", f"{allowed_lateness_days} days")
-        .groupBy("_at", "order_date")
-        .agg(F.count(F.lit(1)).alias("orders"))
-        .select("order_date", "orders")
+    log = f"{root}/daily"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_output(batch.sparkSession, log, StructType([*BATCH_DAYS.fields, StructField("batch_id", LongType())]))
+        latest_before = earlier.where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
+        kept = batch
+        if latest_before is not None:
+            kept = batch.where(F.col("order_date") >= F.date_sub(F.lit(latest_before), allowed_lateness_days))
+        latest = batch.agg(F.max("order_date")).first()[0]
+        per_day = kept.groupBy("order_date").agg(F.count(F.lit(1)).alias("orders")).withColumn(
+            "latest", F.lit(latest).cast("date")
+        )
+        # A batch whose rows are all late still records its latest date.
+        marker = batch.sparkSession.createDataFrame([(None, 0, latest)], BATCH_DAYS)
+        per_day.unionByName(marker).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+
+    query = (
+        dated.writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{root}/_checkpoints/daily")
+        .trigger(availableNow=True)
+        .start()
     )
-    changelog(per_day, f"{root}/daily", f"{root}/_checkpoints/daily")
-    return current_values(spark, f"{root}/daily", LATE_DROP, ["order_date"])
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    counts = read_output(spark, log, BATCH_DAYS).where(F.col("order_date").isNotNull())
+    return counts.groupBy("order_date").agg(F.sum("orders").cast("long").alias("orders"))
 
 
 def streaming_late_order_drop(spark: SparkSession, folder: str) -> DataFrame:
