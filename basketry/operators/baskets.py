@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions import normalised
+from basketry.functions import money_sum, normalised
 from basketry.operators.ranking import top_k_within
 
 
@@ -77,7 +77,7 @@ def top_products_by_category(items: DataFrame, k: int = 10) -> DataFrame:
     revenue = (
         priced.select("product_id", line_value().alias("_value"), normalised("category").alias("category_norm"))
         .groupBy("category_norm", "product_id")
-        .agg(F.sum("_value").alias("revenue"))
+        .agg(money_sum("_value").alias("revenue"))
     )
     top = top_k_within(
         revenue, ["category_norm"], [F.col("revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()], k

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions import email_key, net_amount
+from basketry.functions import email_key, money_sum, net_amount
 from basketry.operators.ranking import rank_within
 
 
@@ -132,7 +132,7 @@ def rfm_scores(orders: DataFrame, reference_date: dt.date = dt.date(2025, 1, 1))
     per_customer = orders.groupBy("customer_id").agg(
         F.max("order_date").alias("_last"),
         F.countDistinct("order_id").alias("frequency"),
-        F.sum(net_amount()).alias("monetary"),
+        money_sum(net_amount()).alias("monetary"),
     )
     scored = per_customer.where(F.col("_last").isNotNull()).select(
         "customer_id",

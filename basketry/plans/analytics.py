@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import approx, baskets, customers, learn, profiles
-from basketry.plans.common import load_model, sql_label, with_feeds
+from basketry.plans.common import load_model, sql_label, sql_money_sum, with_feeds
 from basketry.sources.feeds import ALL_FEEDS, CUSTOMERS, ITEMS, ORDERS, read_feed
 
 
@@ -186,9 +186,9 @@ def rfm_scores(spark: SparkSession, folder: str, reference_date: dt.date = dt.da
 
 
 RFM_SCORES_SQL = with_feeds(
-    """
+    f"""
 , c AS (SELECT customer_id, max(order_date) AS last_date, count(DISTINCT order_id) AS frequency,
-               sum(total_amount * (1 - discount_pct / 100)) AS monetary
+               {sql_money_sum('total_amount * (1 - discount_pct / 100)')} AS monetary
         FROM (SELECT DISTINCT * FROM cleaned_orders) GROUP BY customer_id HAVING max(order_date) IS NOT NULL),
   r AS (SELECT customer_id, CAST(DATE '2025-01-01' - last_date AS INTEGER) AS recency_days, frequency, monetary,
                count(*) OVER () AS n FROM c)
@@ -246,7 +246,7 @@ def top_products_by_category(spark: SparkSession, folder: str, k: int = 10) -> D
 
 TOP_PRODUCTS_BY_CATEGORY_SQL = with_feeds(
     f"""
-, rev AS (SELECT {sql_label('category')} AS category_norm, product_id, sum(quantity * unit_price) AS revenue
+, rev AS (SELECT {sql_label('category')} AS category_norm, product_id, {sql_money_sum('quantity * unit_price')} AS revenue
           FROM matched_items WHERE quantity IS NOT NULL AND unit_price IS NOT NULL GROUP BY ALL),
   ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY category_norm
                                                ORDER BY revenue DESC, product_id) AS INTEGER) AS position

@@ -51,6 +51,14 @@ def sql_day(c: str) -> str:
     )
 
 
+def sql_money_sum(x: str) -> str:
+    """SQL for the order-independent money sum: exact at ten decimal places, returned as double."""
+    return (
+        f"CASE WHEN count(*) FILTER (WHERE isnan({x}) OR abs({x}) >= 1e27) > 0 THEN sum({x}) "
+        f"ELSE coalesce(CAST(sum(TRY_CAST({x} AS DECIMAL(38,10))) AS DOUBLE), sum({x})) END"
+    )
+
+
 def sql_label(c: str) -> str:
     """SQL for label normalisation: NFC, trimmed, lower case."""
     return f"nfc_normalize(lower(trim(nfc_normalize({c}))))"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import reports, returns
 from basketry.operators.quality import quality_summary as summarise_quality
-from basketry.plans.common import load_model, with_feeds
+from basketry.plans.common import load_model, sql_money_sum, with_feeds
 
 
 def lifetime_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,7 +19,7 @@ def lifetime_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LIFETIME_SPEND_SQL = with_feeds(
-    "SELECT customer_id, country, sum(net_amount) AS lifetime_spend FROM enriched_lines GROUP BY ALL"
+    f"SELECT customer_id, country, {sql_money_sum('net_amount')} AS lifetime_spend FROM enriched_lines GROUP BY ALL"
 )
 
 
@@ -29,8 +29,9 @@ def spend_rank_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SPEND_RANK_BY_COUNTRY_SQL = with_feeds(
-    """
-, spend AS (SELECT customer_id, country, sum(net_amount) AS lifetime_spend FROM enriched_lines GROUP BY ALL)
+    f"""
+, spend AS (SELECT customer_id, country, {sql_money_sum('net_amount')} AS lifetime_spend
+            FROM enriched_lines GROUP BY ALL)
 SELECT customer_id, country, lifetime_spend,
        CAST(rank() OVER (PARTITION BY country ORDER BY lifetime_spend DESC NULLS LAST) AS INTEGER) AS rank
 FROM spend
@@ -106,7 +107,7 @@ def refund_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REFUND_TOTALS_SQL = with_feeds(
-    "SELECT customer_id, sum(refund_amount) AS total_refund FROM orders_with_returns GROUP BY customer_id"
+    f"SELECT customer_id, {sql_money_sum('refund_amount')} AS total_refund FROM orders_with_returns GROUP BY customer_id"
 )
 
 
@@ -116,8 +117,8 @@ def top_refunds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TOP_REFUNDS_SQL = with_feeds(
-    """
-SELECT customer_id, sum(refund_amount) AS total_refund FROM orders_with_returns
+    f"""
+SELECT customer_id, {sql_money_sum('refund_amount')} AS total_refund FROM orders_with_returns
 GROUP BY customer_id ORDER BY total_refund DESC NULLS LAST, customer_id LIMIT 10
 """
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import reports, returns
-from basketry.plans.common import load_model, with_feeds
+from basketry.plans.common import load_model, sql_money_sum, with_feeds
 
 
 def spend_rank_by_country_order_grain(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,8 +14,9 @@ def spend_rank_by_country_order_grain(spark: SparkSession, folder: str) -> DataF
 
 
 SPEND_RANK_BY_COUNTRY_ORDER_GRAIN_SQL = with_feeds(
-    """
-, spend AS (SELECT customer_id, country, sum(net_amount) AS lifetime_spend FROM order_facts GROUP BY ALL)
+    f"""
+, spend AS (SELECT customer_id, country, {sql_money_sum('net_amount')} AS lifetime_spend
+            FROM order_facts GROUP BY ALL)
 SELECT customer_id, country, lifetime_spend,
        CAST(rank() OVER (PARTITION BY country ORDER BY lifetime_spend DESC NULLS LAST) AS INTEGER) AS rank
 FROM spend
@@ -108,8 +109,8 @@ def top_refunds_order_grain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TOP_REFUNDS_ORDER_GRAIN_SQL = with_feeds(
-    """
-SELECT o.customer_id, sum(r.refund_amount) AS total_refund
+    f"""
+SELECT o.customer_id, {sql_money_sum('r.refund_amount')} AS total_refund
 FROM (SELECT DISTINCT customer_id, order_id FROM cleaned_orders) o
 LEFT JOIN (SELECT DISTINCT * FROM cleaned_returns) r ON o.order_id = r.order_id
 GROUP BY o.customer_id ORDER BY total_refund DESC NULLS LAST, o.customer_id LIMIT 10
