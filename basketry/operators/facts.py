@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from basketry.functions import net_amount
 from basketry.operators import conform
 from basketry.operators.joins import matched, unmatched
-from basketry.sources.feeds import CUSTOMERS, ITEMS, ORDERS, RETURNS, Feeds
+from basketry.sources.feeds import CUSTOMERS, ITEMS, ORDERS, RETURNS, FeedSpec, Feeds
 
 ORDER_COLUMNS = (
     "order_id",
@@ -120,10 +120,16 @@ def refund_anomalies(returns: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 class OrderModel:
-    """The shop's feeds, typed, cleaned and joined into fact tables, all lazily."""
+    """The shop's feeds, typed, cleaned and joined into fact tables, all lazily.
 
-    def __init__(self, feeds: Feeds):
+    ``distinct_rows`` optionally holds each feed's typed rows with exact
+    repeats removed, already stored (see :func:`staged_model`); cleaning then
+    starts from those instead of typing and deduplicating the raw feeds again.
+    """
+
+    def __init__(self, feeds: Feeds, distinct_rows: Feeds | None = None):
         self.feeds = feeds
+        self.distinct_rows = distinct_rows
 
     # typed feeds
     @cached_property
@@ -152,34 +158,44 @@ class OrderModel:
         return conform.rejected(self.typed_returns, RETURNS)
 
     # cleaned feeds, repeats as the cleaning leaves them
+    def _cleaned(self, typed_rows: DataFrame, spec: FeedSpec, feed: str) -> DataFrame:
+        if self.distinct_rows is None:
+            return conform.cleaned(typed_rows, spec)
+        return conform.normalise_rows(getattr(self.distinct_rows, feed), spec)
+
+    def _cleaned_set(self, typed_rows: DataFrame, spec: FeedSpec, feed: str) -> DataFrame:
+        if self.distinct_rows is None:
+            return conform.cleaned_set(typed_rows, spec)
+        return conform.cleaned_set(getattr(self.distinct_rows, feed), spec)
+
     @cached_property
     def cleaned_orders(self) -> DataFrame:
-        return conform.cleaned(self.typed_orders, ORDERS)
+        return self._cleaned(self.typed_orders, ORDERS, "orders")
 
     @cached_property
     def cleaned_customers(self) -> DataFrame:
-        return conform.cleaned(self.feeds.customers, CUSTOMERS)
+        return self._cleaned(self.feeds.customers, CUSTOMERS, "customers")
 
     @cached_property
     def cleaned_items(self) -> DataFrame:
-        return conform.cleaned(self.typed_items, ITEMS)
+        return self._cleaned(self.typed_items, ITEMS, "items")
 
     @cached_property
     def cleaned_returns(self) -> DataFrame:
-        return conform.cleaned(self.typed_returns, RETURNS)
+        return self._cleaned(self.typed_returns, RETURNS, "returns")
 
     # each distinct cleaned row once
     @cached_property
     def order_set(self) -> DataFrame:
-        return conform.cleaned_set(self.typed_orders, ORDERS)
+        return self._cleaned_set(self.typed_orders, ORDERS, "orders")
 
     @cached_property
     def customer_set(self) -> DataFrame:
-        return conform.cleaned_set(self.feeds.customers, CUSTOMERS)
+        return self._cleaned_set(self.feeds.customers, CUSTOMERS, "customers")
 
     @cached_property
     def return_set(self) -> DataFrame:
-        return conform.cleaned_set(self.typed_returns, RETURNS)
+        return self._cleaned_set(self.typed_returns, RETURNS, "returns")
 
     @cached_property
     def order_ids(self) -> DataFrame:
@@ -227,3 +243,27 @@ class OrderModel:
     @cached_property
     def refund_anomalies(self) -> DataFrame:
         return refund_anomalies(self.return_set, self.order_facts)
+
+
+def staged_model(model: OrderModel, root: str) -> OrderModel:
+    """Store each feed's typed, distinct rows under ``root`` and return a model built on them.
+
+    A job that derives many datasets from the same feeds types and
+    deduplicates each feed once here, instead of once per dataset.  The stored
+    tables also cut the lineage: a lost executor costs the stage it was
+    running, not a replay of the raw feeds.  Rejects still come from the raw
+    feeds, because they keep repeats.
+    """
+    spark = model.feeds.orders.sparkSession
+    typed = Feeds(
+        orders=model.typed_orders,
+        customers=model.feeds.customers,
+        items=model.typed_items,
+        returns=model.typed_returns,
+    )
+    stored = {}
+    for feed, frame in typed._asdict().items():
+        path = f"{root.rstrip('/')}/{feed}"
+        conform.exact_dedup(frame).write.mode("overwrite").parquet(path)
+        stored[feed] = spark.read.schema(frame.schema).parquet(path)
+    return OrderModel(model.feeds, Feeds(**stored))

@@ -1,8 +1,10 @@
 """Whole batch runs: feeds in, every dataset written, a row count per dataset out.
 
-Each run writes its fact table first and reads it back for the reports that
-follow, so the reports share one stored table instead of each recomputing
-the joins, and a lost executor only costs the stage it was running.
+Each run first stores every feed typed and deduplicated, then writes its fact
+table and reads it back for the reports that follow.  The datasets therefore
+share stored tables instead of each re-parsing the feeds and recomputing the
+joins, and a lost executor only costs the stage it was running.  The stored
+feeds stay in the run's ``_staging`` folder, which readers of the outputs skip.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import facts as fact_ops
 from basketry.operators import quality, reports, returns
-from basketry.operators.facts import OrderModel
+from basketry.operators.facts import OrderModel, staged_model
 from basketry.plans import conformed, facts as fact_sql, line_grain, order_grain
 from basketry.plans import quality as quality_sql
 from basketry.plans.common import load_model, with_feeds
@@ -62,6 +64,7 @@ def run_nightly_batch(model: OrderModel, root: str) -> DataFrame:
     Returns one row per dataset folder with the rows read back from it.
     """
     out = _Outputs(model.feeds.orders.sparkSession, root)
+    model = staged_model(model, f"{root}/_staging")
     out.csv("rejected/orders", model.rejected_orders)
     out.csv("rejected/order_items", model.rejected_items)
     out.csv("rejected/returns", model.rejected_returns)
@@ -90,9 +93,10 @@ def run_gated_batch(model: OrderModel, root: str, thresholds: Mapping[str, float
     writing anything when a check fails.  Returns rows per written folder.
     """
     spark = model.feeds.orders.sparkSession
-    metrics = metrics_of(model)
-    quality.enforce_gate(quality.quality_gate(metrics, thresholds))
+    quality.enforce_gate(quality.quality_gate(metrics_of(model), thresholds))
 
+    model = staged_model(model, f"{root}/_staging")
+    metrics = metrics_of(model)
     out = _Outputs(spark, root)
     out.csv("rejected_orders", model.rejected_orders)
     out.csv("rejected_items", model.rejected_items)
@@ -133,6 +137,7 @@ def gated_order_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_returns_analysis(model: OrderModel, root: str) -> DataFrame:
     """Lines joined to claims with refund and return flags; writes the rates and top refunders."""
+    model = staged_model(model, f"{root}/_staging")
     joined = returns.flag_returns(model.orders_with_returns)
     write_csv(returns.return_rate_overall(joined), f"{root}/return_rate_overall")
     write_csv(returns.return_rate_by_customer(joined), f"{root}/return_rate_by_customer")

@@ -106,9 +106,25 @@ def feed_path(folder: str, spec: FeedSpec) -> str:
     return f"{folder.rstrip('/')}/{spec.table}.parquet"
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all of them.
+
+    A feed stored as one file with a single row group is read by one task, and
+    the per-row parsing and partial deduplication after it would run there
+    too.  Such a scan is dealt round-robin over the cores first.  A scan that
+    already has a split per core, as any large feed of many files does, is
+    returned unchanged, with no extra shuffle.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:  # no local SparkContext (Spark Connect): leave the scan as it is
+        return df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_feed(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
     """Read one stored feed under its all-text schema."""
-    return spark.read.schema(spec.raw_schema).parquet(feed_path(folder, spec))
+    return spread_thin_scan(spark.read.schema(spec.raw_schema).parquet(feed_path(folder, spec)))
 
 
 def read_feeds(spark: SparkSession, folder: str) -> Feeds:

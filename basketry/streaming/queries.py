@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from basketry.functions import net_amount, normalised
 from basketry.operators import conform
@@ -254,6 +254,10 @@ GROUP BY ALL
 SESSIONS = _schema(
     ("customer_id", StringType()), ("session_start", DateType()), ("session_end", DateType()), ("orders", LongType())
 )
+SESSION_VISITS = _schema(
+    ("customer_id", StringType()), ("session_start", DateType()), ("session_end", DateType()), ("visits", LongType())
+)
+ORDER_DAYS = _schema(("customer_id", StringType()), ("order_id", StringType()), ("dates", ArrayType(DateType())))
 
 
 def keep_purchase_sessions(
@@ -262,25 +266,64 @@ def keep_purchase_sessions(
     """Buying sessions per customer: dates at most ``gap_days`` − 1 apart chain into one session.
 
     Spark's session windows merge open sessions when a late order bridges
-    them; the complete result is kept as a snapshot.  Orders sit at midnight,
-    so a gap of half a day less than ``gap_days`` separates dates exactly
-    ``gap_days`` apart whether or not touching sessions merge.
+    them.  Orders sit at midnight, so a gap of half a day less than
+    ``gap_days`` separates dates exactly ``gap_days`` apart whether or not
+    touching sessions merge.
+
+    No state holds a session's order ids: a reseller that orders every week
+    has one session as long as the feed.  The session stream counts distinct
+    (order, day) visits, and a second stream keeps, per order seen on more
+    than one day, its few distinct days; reading the result subtracts the
+    extra days an order has within one session.
     """
     dated = _cleaned_order_rows(stream_feed(spark, order_source, ORDERS, max_files_per_trigger)).where(
         F.col("order_date").isNotNull()
     )
+    visits = dated.select("customer_id", "order_id", "order_date").dropDuplicates()
     sessions = (
-        dated.select("customer_id", "order_id", "order_date", F.col("order_date").cast("timestamp_ntz").alias("_at"))
-        .groupBy("customer_id", F.session_window("_at", f"{gap_days * 24 - 12} hours"))
+        visits.groupBy(
+            "customer_id", F.session_window(F.col("order_date").cast("timestamp_ntz"), f"{gap_days * 24 - 12} hours")
+        )
         .agg(
             F.min("order_date").alias("session_start"),
             F.max("order_date").alias("session_end"),
-            F.size(F.collect_set("order_id")).cast("long").alias("orders"),
+            F.count(F.lit(1)).alias("visits"),
         )
-        .select("customer_id", "session_start", "session_end", "orders")
+        .select("customer_id", "session_start", "session_end", "visits")
     )
     snapshot(sessions, f"{root}/sessions", f"{root}/_checkpoints/sessions")
-    return read_output(spark, f"{root}/sessions", SESSIONS)
+    redated = (
+        dated.groupBy("customer_id", "order_id")
+        .agg(F.collect_set("order_date").alias("dates"))
+        .where(F.size("dates") > 1)
+    )
+    changelog(redated, f"{root}/order_days", f"{root}/_checkpoints/order_days")
+    return count_session_orders(
+        read_output(spark, f"{root}/sessions", SESSION_VISITS),
+        current_values(spark, f"{root}/order_days", ORDER_DAYS, ["customer_id", "order_id"]),
+    )
+
+
+def count_session_orders(sessions: DataFrame, order_days: DataFrame) -> DataFrame:
+    """Distinct orders per session: its (order, day) visits less each order's extra days in it."""
+    days = order_days.select("customer_id", "order_id", F.explode("dates").alias("order_date"))
+    inside = days.join(
+        sessions.select("customer_id", "session_start", "session_end"),
+        (days.customer_id == sessions.customer_id)
+        & days.order_date.between(sessions.session_start, sessions.session_end),
+    ).select(days.customer_id, "session_start", "order_id")
+    extra = (
+        inside.groupBy("customer_id", "session_start", "order_id")
+        .agg((F.count(F.lit(1)) - 1).alias("_extra"))
+        .groupBy("customer_id", "session_start")
+        .agg(F.sum("_extra").alias("_extra"))
+    )
+    return sessions.join(extra, ["customer_id", "session_start"], "left").select(
+        "customer_id",
+        "session_start",
+        "session_end",
+        (F.col("visits") - F.coalesce(F.col("_extra"), F.lit(0))).cast("long").alias("orders"),
+    )
 
 
 def streaming_purchase_sessions(spark: SparkSession, folder: str) -> DataFrame:

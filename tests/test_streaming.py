@@ -83,6 +83,29 @@ def test_sessions_merge_when_a_late_order_bridges_them(spark, landing):
     ]
 
 
+def test_sessions_count_an_order_seen_on_two_days_once(spark, landing):
+    root = run_folder(spark, "test_session_orders")
+    source = f"{landing}/orders"
+    # Made-up orders: O1 arrives again dated five days later (same session), O2 again 30 days
+    # later (its own session), and O3 repeats exactly.
+    rows = [
+        ("O1", "C1", "2024-01-01", "shipped", "10", "0"),
+        ("O1", "C1", "2024-01-06", "returned", "10", "0"),
+        ("O2", "C1", "2024-01-03", "shipped", "20", "0"),
+        ("O2", "C1", "2024-02-02", "shipped", "20", "0"),
+        ("O3", "C1", "2024-01-04", "shipped", "30", "0"),
+        ("O3", "C1", "2024-01-04", "shipped", "30", "0"),
+    ]
+    spark.createDataFrame(rows[:3], ORDERS.raw_schema).coalesce(1).write.parquet(f"{source}/batch=a")
+    streaming.keep_purchase_sessions(spark, source, root).collect()
+    spark.createDataFrame(rows[3:], ORDERS.raw_schema).coalesce(1).write.parquet(f"{source}/batch=b")
+    sessions = streaming.keep_purchase_sessions(spark, source, root).collect()
+    assert sorted((r.session_start.isoformat(), r.session_end.isoformat(), r.orders) for r in sessions) == [
+        ("2024-01-01", "2024-01-06", 3),
+        ("2024-02-02", "2024-02-02", 1),
+    ]
+
+
 def test_late_orders_beyond_the_allowed_lateness_are_dropped(spark, landing):
     root = run_folder(spark, "test_late")
     source = f"{landing}/orders"
