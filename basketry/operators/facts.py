@@ -11,6 +11,7 @@ so the wide fact rows never need a shuffle of their own.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -252,7 +253,8 @@ def staged_model(model: OrderModel, root: str) -> OrderModel:
     deduplicates each feed once here, instead of once per dataset.  The stored
     tables also cut the lineage: a lost executor costs the stage it was
     running, not a replay of the raw feeds.  Rejects still come from the raw
-    feeds, because they keep repeats.
+    feeds, because they keep repeats.  The four writes are independent Spark
+    jobs and run concurrently, so small feeds do not leave the cluster idle.
     """
     spark = model.feeds.orders.sparkSession
     typed = Feeds(
@@ -261,9 +263,12 @@ def staged_model(model: OrderModel, root: str) -> OrderModel:
         items=model.typed_items,
         returns=model.typed_returns,
     )
-    stored = {}
-    for feed, frame in typed._asdict().items():
+
+    def store(feed: str, frame: DataFrame) -> DataFrame:
         path = f"{root.rstrip('/')}/{feed}"
         conform.exact_dedup(frame).write.mode("overwrite").parquet(path)
-        stored[feed] = spark.read.schema(frame.schema).parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    with ThreadPoolExecutor(max_workers=len(typed)) as pool:
+        stored = dict(zip(typed._fields, pool.map(store, typed._fields, typed)))
     return OrderModel(model.feeds, Feeds(**stored))

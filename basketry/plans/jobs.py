@@ -1,15 +1,17 @@
 """Whole batch runs: feeds in, every dataset written, a row count per dataset out.
 
-Each run first stores every feed typed and deduplicated, then writes its fact
-table and reads it back for the reports that follow.  The datasets therefore
-share stored tables instead of each re-parsing the feeds and recomputing the
-joins, and a lost executor only costs the stage it was running.  The stored
-feeds stay in the run's ``_staging`` folder, which readers of the outputs skip.
+Each run first stores every feed typed and deduplicated in a fresh folder
+under the session's ``spark.checkpoint.dir``, then writes its fact table and
+reads it back for the reports that follow.  The datasets therefore share
+stored tables instead of each re-parsing the feeds and recomputing the joins,
+and a lost executor only costs the stage it was running.  The output root
+holds outputs only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,29 +35,42 @@ from basketry.sources.storage import (
 
 
 class _Outputs:
-    """Writes datasets under one root and counts what each folder holds."""
+    """Writes datasets under one root and counts what each folder holds.
 
-    def __init__(self, spark: SparkSession, root: str):
+    :meth:`write` takes a wave of independent datasets and runs their writes
+    as concurrent Spark jobs, so small reports share the cluster instead of
+    queueing behind each other.  Each dataset is read back from its folder.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, parallel: int = 4):
         self.spark = spark
         self.root = root
-        self.counts: list[DataFrame] = []
+        self.parallel = parallel
+        self.counts: dict[str, DataFrame] = {}
 
-    def csv(self, name: str, frame: DataFrame) -> DataFrame:
+    def _csv(self, name: str, frame: DataFrame) -> DataFrame:
         path = f"{self.root}/{name}"
         write_csv(frame, path)
-        back = scan_csv(self.spark, path, frame.schema)
-        self.counts.append(row_count(back, name))
-        return back
+        return scan_csv(self.spark, path, frame.schema)
 
-    def parquet(self, name: str, frame: DataFrame, partition_by=CALENDAR_PARTITIONS) -> DataFrame:
+    def _parquet(self, name: str, frame: DataFrame) -> DataFrame:
         path = f"{self.root}/{name}"
-        write_partitioned_parquet(frame, path, partition_by)
-        back = read_parquet_like(self.spark, path, frame.schema)
-        self.counts.append(row_count(back, name))
-        return back
+        write_partitioned_parquet(frame, path, CALENDAR_PARTITIONS)
+        return read_parquet_like(self.spark, path, frame.schema)
+
+    def write(self, *datasets: tuple[str, str, DataFrame]) -> dict[str, DataFrame]:
+        """Write (format, name, frame) datasets, format "csv" or "parquet"; returns them read back."""
+        for _, name, _ in datasets:
+            self.counts[name] = None
+        writers = {"csv": self._csv, "parquet": self._parquet}
+        with ThreadPoolExecutor(max_workers=self.parallel) as pool:
+            backs = list(pool.map(lambda d: writers[d[0]](d[1], d[2]), datasets))
+        for (_, name, _), back in zip(datasets, backs):
+            self.counts[name] = row_count(back, name)
+        return {name: back for (_, name, _), back in zip(datasets, backs)}
 
     def summary(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, self.counts)
+        return reduce(DataFrame.unionByName, self.counts.values())
 
 
 def run_nightly_batch(model: OrderModel, root: str) -> DataFrame:
@@ -63,21 +78,26 @@ def run_nightly_batch(model: OrderModel, root: str) -> DataFrame:
 
     Returns one row per dataset folder with the rows read back from it.
     """
-    out = _Outputs(model.feeds.orders.sparkSession, root)
-    model = staged_model(model, f"{root}/_staging")
-    out.csv("rejected/orders", model.rejected_orders)
-    out.csv("rejected/order_items", model.rejected_items)
-    out.csv("rejected/returns", model.rejected_returns)
-    out.csv("output/orphaned_items", model.orphan_items)
-    lines = out.parquet("output/final_parquet", model.enriched_lines)
-    out.csv("output/dq_summary", quality.quality_summary(lines))
-    out.csv("output/ranked_customers", reports.spend_rank_by_country(lines))
-    out.csv("output/rolling_orders", reports.rolling_line_count(lines))
-    out.csv("output/revenue_share", reports.monthly_category_share(lines))
+    spark = model.feeds.orders.sparkSession
+    model = staged_model(model, run_folder(spark, "staging"))
+    out = _Outputs(spark, root)
+    lines = out.write(
+        ("csv", "rejected/orders", model.rejected_orders),
+        ("csv", "rejected/order_items", model.rejected_items),
+        ("csv", "rejected/returns", model.rejected_returns),
+        ("csv", "output/orphaned_items", model.orphan_items),
+        ("parquet", "output/final_parquet", model.enriched_lines),
+    )["output/final_parquet"]
     joined = fact_ops.orders_with_returns(lines, model.cleaned_returns)
-    out.csv("output/category_return_rate", returns.return_rate_overall(joined))
-    out.csv("output/tier_return_rate", returns.return_rate_by_customer(joined))
-    out.csv("output/top_refund_customers", returns.top_refunds(returns.refund_totals(joined)))
+    out.write(
+        ("csv", "output/dq_summary", quality.quality_summary(lines)),
+        ("csv", "output/ranked_customers", reports.spend_rank_by_country(lines)),
+        ("csv", "output/rolling_orders", reports.rolling_line_count(lines)),
+        ("csv", "output/revenue_share", reports.monthly_category_share(lines)),
+        ("csv", "output/category_return_rate", returns.return_rate_overall(joined)),
+        ("csv", "output/tier_return_rate", returns.return_rate_by_customer(joined)),
+        ("csv", "output/top_refund_customers", returns.top_refunds(returns.refund_totals(joined))),
+    )
     return out.summary()
 
 
@@ -93,40 +113,48 @@ def run_gated_batch(model: OrderModel, root: str, thresholds: Mapping[str, float
     writing anything when a check fails.  Returns rows per written folder.
     """
     spark = model.feeds.orders.sparkSession
-    quality.enforce_gate(quality.quality_gate(metrics_of(model), thresholds))
-
-    model = staged_model(model, f"{root}/_staging")
+    model = staged_model(model, run_folder(spark, "staging"))
     metrics = metrics_of(model)
+    quality.enforce_gate(quality.quality_gate(metrics, thresholds))
+
     out = _Outputs(spark, root)
-    out.csv("rejected_orders", model.rejected_orders)
-    out.csv("rejected_items", model.rejected_items)
-    out.csv("rejected_returns", model.rejected_returns)
-    out.csv("orphan_items", model.orphan_items)
-    out.csv("orphan_returns", model.orphan_returns)
-    facts = out.parquet("order_facts", model.order_facts)
-    out.parquet("enriched_all_orders", fact_ops.enriched_all_orders(facts, model.cleaned_items))
-    out.csv("quality_metrics", metrics)
-    out.csv("spend_rank_by_country_order_grain", reports.spend_rank_by_country(facts))
-    out.csv("rolling_order_count_order_grain", reports.rolling_order_count(model.cleaned_orders))
-    out.csv(
-        "monthly_category_share_order_grain",
-        reports.monthly_category_share_allocated(facts, model.matched_items),
-    )
-    out.csv(
-        "return_rate_overall_order_grain",
-        returns.return_rate_overall_orders(model.order_set, model.cleaned_returns),
-    )
-    out.csv(
-        "return_rate_by_customer_order_grain",
-        returns.return_rate_by_customer_orders(model.order_set, model.cleaned_returns),
+    facts = out.write(
+        ("csv", "rejected_orders", model.rejected_orders),
+        ("csv", "rejected_items", model.rejected_items),
+        ("csv", "rejected_returns", model.rejected_returns),
+        ("csv", "orphan_items", model.orphan_items),
+        ("csv", "orphan_returns", model.orphan_returns),
+        ("parquet", "order_facts", model.order_facts),
+    )["order_facts"]
+    out.write(
+        ("parquet", "enriched_all_orders", fact_ops.enriched_all_orders(facts, model.cleaned_items)),
+        ("csv", "quality_metrics", metrics),
+        ("csv", "spend_rank_by_country_order_grain", reports.spend_rank_by_country(facts)),
+        ("csv", "rolling_order_count_order_grain", reports.rolling_order_count(model.cleaned_orders)),
+        (
+            "csv",
+            "monthly_category_share_order_grain",
+            reports.monthly_category_share_allocated(facts, model.matched_items),
+        ),
+        (
+            "csv",
+            "return_rate_overall_order_grain",
+            returns.return_rate_overall_orders(model.order_set, model.cleaned_returns),
+        ),
+        (
+            "csv",
+            "return_rate_by_customer_order_grain",
+            returns.return_rate_by_customer_orders(model.order_set, model.cleaned_returns),
+        ),
+        ("csv", "return_rate_by_category", returns.return_rate_by_category(model.orders_with_items, model.cleaned_returns)),
+        ("csv", "return_rate_by_tier", returns.return_rate_by_tier(facts, model.cleaned_returns)),
+        (
+            "csv",
+            "top_refunds_order_grain",
+            returns.top_refunds(returns.refund_totals_orders(model.order_set, model.return_set)),
+        ),
+        ("csv", "refund_anomalies", fact_ops.refund_anomalies(model.return_set, facts)),
     )
-    out.csv("return_rate_by_category", returns.return_rate_by_category(model.orders_with_items, model.cleaned_returns))
-    out.csv("return_rate_by_tier", returns.return_rate_by_tier(facts, model.cleaned_returns))
-    out.csv(
-        "top_refunds_order_grain",
-        returns.top_refunds(returns.refund_totals_orders(model.order_set, model.return_set)),
-    )
-    out.csv("refund_anomalies", fact_ops.refund_anomalies(model.return_set, facts))
     return out.summary()
 
 
@@ -137,11 +165,15 @@ def gated_order_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_returns_analysis(model: OrderModel, root: str) -> DataFrame:
     """Lines joined to claims with refund and return flags; writes the rates and top refunders."""
-    model = staged_model(model, f"{root}/_staging")
+    model = staged_model(model, run_folder(model.feeds.orders.sparkSession, "staging"))
     joined = returns.flag_returns(model.orders_with_returns)
-    write_csv(returns.return_rate_overall(joined), f"{root}/return_rate_overall")
-    write_csv(returns.return_rate_by_customer(joined), f"{root}/return_rate_by_customer")
-    write_csv(returns.top_refunds(returns.refund_totals(joined)), f"{root}/top_refunds")
+    reports_by_name = {
+        "return_rate_overall": returns.return_rate_overall(joined),
+        "return_rate_by_customer": returns.return_rate_by_customer(joined),
+        "top_refunds": returns.top_refunds(returns.refund_totals(joined)),
+    }
+    with ThreadPoolExecutor(max_workers=len(reports_by_name)) as pool:
+        list(pool.map(lambda item: write_csv(item[1], f"{root}/{item[0]}"), reports_by_name.items()))
     return joined
 
 
