@@ -1,11 +1,13 @@
 """Approximate, sampled and learned reports stay within their stated error bounds."""
 
+import datetime as dt
 import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.operators import learn
 from basketry.plans import analytics
 from basketry.plans.common import load_model
 
@@ -120,3 +122,53 @@ def test_forecast_covers_the_following_months(spark, small_dir):
     rows = analytics.monthly_revenue_forecast(spark, small_dir).collect()
     assert [(r.order_year, r.order_month) for r in rows] == [(2025, m) for m in range(1, 7)]
     assert all(math.isfinite(r.forecast_net_revenue) for r in rows)
+
+
+def test_forecast_beats_the_recent_mean_on_held_out_months(spark, mid_dir):
+    facts = load_model(spark, mid_dir).order_facts
+    month = F.col("order_year") * 12 + F.col("order_month")
+    history = facts.where(month <= 2024 * 12 + 6)
+    forecast = {(r.order_year, r.order_month): r.forecast_net_revenue for r in learn.monthly_revenue_forecast(history).collect()}
+    assert sorted(forecast) == [(2024, m) for m in range(7, 13)]
+    readable = facts.where(F.col("order_date").isNotNull() & ~F.isnan("net_amount"))
+    actual = {
+        (r.order_year, r.order_month): r.revenue
+        for r in readable.groupBy("order_year", "order_month").agg(F.sum("net_amount").alias("revenue")).collect()
+    }
+    past = [actual[k] for k in sorted(actual) if k[0] * 12 + k[1] <= 2024 * 12 + 6]
+    recent_mean = sum(past[-12:]) / 12
+
+    def mean_error(predict):
+        return sum(abs(predict(k) - actual[k]) / actual[k] for k in forecast) / len(forecast)
+
+    model_error = mean_error(forecast.get)
+    assert model_error < 0.15
+    assert model_error < mean_error(lambda k: recent_mean)
+
+
+def test_recommendations_hit_later_purchases_far_above_chance(spark, mid_dir):
+    model = load_model(spark, mid_dir)
+    orders = model.order_set.where(F.col("order_date").isNotNull())
+    items = model.matched_items.select("order_id", "product_id").where(F.col("product_id").isNotNull())
+    cutoff = F.lit(dt.date(2024, 7, 1))
+    earlier = orders.where(F.col("order_date") < cutoff)
+    later = orders.where(F.col("order_date") >= cutoff)
+
+    def bought(o):
+        return o.select("order_id", "customer_id").join(items, "order_id").select("customer_id", "product_id").distinct()
+
+    known = bought(earlier)
+    new = bought(later).join(known, ["customer_id", "product_id"], "left_anti")
+    recs = learn.product_recommendations(earlier, model.matched_items, k=10)
+    assert recs.join(known, ["customer_id", "product_id"], "left_semi").count() == 0
+    judged = recs.select("customer_id").distinct().join(new.select("customer_id").distinct(), "customer_id")
+    hit_customers = recs.join(new, ["customer_id", "product_id"]).select("customer_id").distinct().count()
+    # Ten products drawn at random from the catalogue would meet a customer's new
+    # products with probability about 10 × new / catalogue.
+    catalogue = items.select("product_id").distinct().count()
+    chance = (
+        new.join(judged, "customer_id").groupBy("customer_id").count()
+        .agg(F.sum(F.least(F.lit(1.0), 10.0 * F.col("count") / catalogue)))
+        .first()[0]
+    )
+    assert hit_customers >= 20 * chance
