@@ -35,10 +35,12 @@ def heavy_hitters(items: DataFrame, share: float = 0.01) -> DataFrame:
     Counts are combined map-side, so the shuffle carries one row per product
     and task however many lines there are; the cut sits halfway between
     ``share`` and ``share / 2`` so it tolerates the stated estimate error.
+    The per-product counts are checkpointed, so the line total comes from
+    those stored rows instead of a second pass over the lines.
     """
     lines = items.where(F.col("product_id").isNotNull())
-    per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
-    total = lines.count()
+    per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate")).checkpoint()
+    total = per_product.agg(F.sum("lines_estimate")).first()[0] or 0
     return per_product.where(F.col("lines_estimate") >= F.lit(0.75 * share * total))
 
 
