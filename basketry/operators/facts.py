@@ -14,6 +14,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -254,7 +255,8 @@ def staged_model(model: OrderModel, root: str) -> OrderModel:
     tables also cut the lineage: a lost executor costs the stage it was
     running, not a replay of the raw feeds.  Rejects still come from the raw
     feeds, because they keep repeats.  The four writes are independent Spark
-    jobs and run concurrently, so small feeds do not leave the cluster idle.
+    jobs and run concurrently, so small feeds do not leave the cluster idle;
+    they keep the caller's job group and scheduler pool.
     """
     spark = model.feeds.orders.sparkSession
     typed = Feeds(
@@ -270,5 +272,5 @@ def staged_model(model: OrderModel, root: str) -> OrderModel:
         return spark.read.schema(frame.schema).parquet(path)
 
     with ThreadPoolExecutor(max_workers=len(typed)) as pool:
-        stored = dict(zip(typed._fields, pool.map(store, typed._fields, typed)))
+        stored = dict(zip(typed._fields, pool.map(inheritable_thread_target(store), typed._fields, typed)))
     return OrderModel(model.feeds, Feeds(**stored))

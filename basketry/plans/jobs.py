@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import facts as fact_ops
@@ -63,8 +64,10 @@ class _Outputs:
         for _, name, _ in datasets:
             self.counts[name] = None
         writers = {"csv": self._csv, "parquet": self._parquet}
+        # The writer threads keep the caller's job group and scheduler pool.
+        write_one = inheritable_thread_target(lambda d: writers[d[0]](d[1], d[2]))
         with ThreadPoolExecutor(max_workers=self.parallel) as pool:
-            backs = list(pool.map(lambda d: writers[d[0]](d[1], d[2]), datasets))
+            backs = list(pool.map(write_one, datasets))
         for (_, name, _), back in zip(datasets, backs):
             self.counts[name] = row_count(back, name)
         return {name: back for (_, name, _), back in zip(datasets, backs)}
@@ -172,8 +175,9 @@ def run_returns_analysis(model: OrderModel, root: str) -> DataFrame:
         "return_rate_by_customer": returns.return_rate_by_customer(joined),
         "top_refunds": returns.top_refunds(returns.refund_totals(joined)),
     }
+    write_one = inheritable_thread_target(lambda item: write_csv(item[1], f"{root}/{item[0]}"))
     with ThreadPoolExecutor(max_workers=len(reports_by_name)) as pool:
-        list(pool.map(lambda item: write_csv(item[1], f"{root}/{item[0]}"), reports_by_name.items()))
+        list(pool.map(write_one, reports_by_name.items()))
     return joined
 
 
