@@ -272,5 +272,5 @@ def staged_model(model: OrderModel, root: str) -> OrderModel:
         return spark.read.schema(frame.schema).parquet(path)
 
     with ThreadPoolExecutor(max_workers=len(typed)) as pool:
-        stored = dict(zip(typed._fields, pool.map(inheritable_thread_target(store), typed._fields, typed)))
+        stored = dict(zip(typed._fields, pool.map(inheritable_thread_target(spark)(store), typed._fields, typed)))
     return OrderModel(model.feeds, Feeds(**stored))

@@ -64,8 +64,8 @@ class _Outputs:
         for _, name, _ in datasets:
             self.counts[name] = None
         writers = {"csv": self._csv, "parquet": self._parquet}
-        # The writer threads keep the caller's job group and scheduler pool.
-        write_one = inheritable_thread_target(lambda d: writers[d[0]](d[1], d[2]))
+        # The writer threads keep the caller's job group, scheduler pool and session tags.
+        write_one = inheritable_thread_target(self.spark)(lambda d: writers[d[0]](d[1], d[2]))
         with ThreadPoolExecutor(max_workers=self.parallel) as pool:
             backs = list(pool.map(write_one, datasets))
         for (_, name, _), back in zip(datasets, backs):
@@ -175,7 +175,8 @@ def run_returns_analysis(model: OrderModel, root: str) -> DataFrame:
         "return_rate_by_customer": returns.return_rate_by_customer(joined),
         "top_refunds": returns.top_refunds(returns.refund_totals(joined)),
     }
-    write_one = inheritable_thread_target(lambda item: write_csv(item[1], f"{root}/{item[0]}"))
+    spark = model.feeds.orders.sparkSession
+    write_one = inheritable_thread_target(spark)(lambda item: write_csv(item[1], f"{root}/{item[0]}"))
     with ThreadPoolExecutor(max_workers=len(reports_by_name)) as pool:
         list(pool.map(write_one, reports_by_name.items()))
     return joined
