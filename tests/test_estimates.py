@@ -161,13 +161,13 @@ def test_recommendations_hit_later_purchases_far_above_chance(spark, mid_dir):
     new = bought(later).join(known, ["customer_id", "product_id"], "left_anti")
     recs = learn.product_recommendations(earlier, model.matched_items, k=10)
     assert recs.join(known, ["customer_id", "product_id"], "left_semi").count() == 0
-    judged = recs.select("customer_id").distinct().join(new.select("customer_id").distinct(), "customer_id")
+    eligible = recs.select("customer_id").distinct().join(new.select("customer_id").distinct(), "customer_id")
     hit_customers = recs.join(new, ["customer_id", "product_id"]).select("customer_id").distinct().count()
     # Ten products drawn at random from the catalogue would meet a customer's new
     # products with probability about 10 × new / catalogue.
     catalogue = items.select("product_id").distinct().count()
     chance = (
-        new.join(judged, "customer_id").groupBy("customer_id").count()
+        new.join(eligible, "customer_id").groupBy("customer_id").count()
         .agg(F.sum(F.least(F.lit(1.0), 10.0 * F.col("count") / catalogue)))
         .first()[0]
     )
