@@ -15,6 +15,19 @@ def line_value() -> F.Column:
     return F.col("quantity") * F.col("unit_price")
 
 
+def with_normalised_label(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Adds ``name``, the normalised form of text ``column``, without sending ``rows`` to Python.
+
+    Only the distinct spellings pass through the label UDF; the result joins
+    back on the raw text.  Adaptive execution broadcasts that mapping once its
+    measured size allows and shuffle-joins it otherwise.  NULL text matches
+    nothing and stays NULL.
+    """
+    spellings = rows.select(column).where(F.col(column).isNotNull()).distinct()
+    mapping = spellings.select(column, normalised(column).alias(name))
+    return rows.join(mapping, column, "left")
+
+
 def co_purchase_pairs(items: DataFrame, min_orders: int = 25) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders.
 
@@ -75,7 +88,7 @@ def top_products_by_category(items: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest line revenue per normalised category."""
     priced = items.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
     revenue = (
-        priced.select("product_id", line_value().alias("_value"), normalised("category").alias("category_norm"))
+        with_normalised_label(priced.select("product_id", "category", line_value().alias("_value")), "category", "category_norm")
         .groupBy("category_norm", "product_id")
         .agg(money_sum("_value").alias("revenue"))
     )
