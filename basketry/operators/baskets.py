@@ -56,8 +56,7 @@ def co_purchase_pairs(items: DataFrame, min_orders: int = 25) -> DataFrame:
 def category_baskets(items: DataFrame) -> DataFrame:
     """Per order: the set of normalised categories of its lines, NULL left out; empty sets dropped."""
     return (
-        items.where(F.col("order_id").isNotNull())
-        .select("order_id", normalised("category").alias("category_norm"))
+        with_normalised_label(items.where(F.col("order_id").isNotNull()).select("order_id", "category"), "category", "category_norm")
         .where(F.col("category_norm").isNotNull())
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_set("category_norm")).alias("items"))
