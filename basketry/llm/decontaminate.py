@@ -14,13 +14,11 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.texts import id_and_text, slices, stored
+from basketry.llm.texts import id_and_text, slices, stored, word_hashes
 
 # Bits of the filter that tells documents' word runs that no item has: 2 MB, whatever the benchmark's size.
 FILTER_BITS = 24
@@ -28,19 +26,6 @@ FILTER_BITS = 24
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words in order, and where each text's words start (one more entry than texts).
-
-    Words are runs of characters other than ASCII white space, without their
-    case and without punctuation at the ends.
-    """
-    words = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    flat = pc.ascii_trim(words.flatten(), ".,;:!?\"'()[]{}*#&%$|-").dictionary_encode()
-    distinct = pd.util.hash_array(flat.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-    starts = words.offsets.to_numpy().astype(np.int64)
-    return distinct.astype(np.uint64)[flat.indices.to_numpy()], starts - starts[0]
-
-
 def run_hashes(words: np.ndarray, seed: int) -> np.ndarray:
     """The hash of every run of ``seed`` words, by its first word."""
     count = max(0, len(words) - seed + 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,13 +49,16 @@ def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.Recor
             yield batch.slice(start, end - start)
 
 
-def map_texts(rows: DataFrame, columns: str, start: Callable[[], Callable[[pa.Array], Iterable]]) -> DataFrame:
+def map_texts(
+    rows: DataFrame, columns: str, start: Callable[[], Callable[..., Iterable]], also: tuple[str, ...] = ()
+) -> DataFrame:
     """One result row per input row: its other columns, then ``columns`` computed from its text.
 
     ``start`` runs once per task and returns a function from an array of
-    texts to one sequence of values per new column.
+    texts to one sequence of values per new column.  Columns named in
+    ``also`` are further arguments of that function and are not kept.
     """
-    kept = [f for f in rows.schema if f.name != "text"]
+    kept = [f for f in rows.schema if f.name not in ("text", *also)]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), columns])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,7 +66,7 @@ def map_texts(rows: DataFrame, columns: str, start: Callable[[], Callable[[pa.Ar
         for batch in batches:
             work = work or start()
             for part in slices(batch):
-                made = [x if isinstance(x, pa.Array) else pa.array(x) for x in work(part.column("text"))]
+                made = [x if isinstance(x, pa.Array) else pa.array(x) for x in work(*map(part.column, ("text", *also)))]
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(f.name) for f in kept), *made],
                     names=[*(f.name for f in kept), *(c.split()[0] for c in columns.split(", "))],
@@ -71,12 +75,26 @@ def map_texts(rows: DataFrame, columns: str, start: Callable[[], Callable[[pa.Ar
     return rows.mapInArrow(run, schema)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> list[tuple[str, object]]:
-    """At most ``limit`` (text, label) pairs, drawn by a hash of the id, on the driver for fitting.
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words in order, and where each text's words start (one more entry than texts).
 
-    Both frames have a ``doc_id``; rows without a label are left out.  Only
-    the drawn ids are sent to the documents, so what is broadcast and what
-    is collected are bounded by ``limit``.
+    Words are runs of characters other than ASCII white space, without their
+    case and without punctuation at the ends.
+    """
+    words = pc.ascii_split_whitespace(pc.utf8_lower(texts))
+    flat = pc.ascii_trim(words.flatten(), ".,;:!?\"'()[]{}*#&%$|-").dictionary_encode()
+    distinct = pd.util.hash_array(flat.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    starts = words.offsets.to_numpy().astype(np.int64)
+    return distinct.astype(np.uint64)[flat.indices.to_numpy()], starts - starts[0]
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int, also: tuple[str, ...] = ()) -> list[tuple]:
+    """At most ``limit`` rows (text, label, then the columns ``also`` of ``docs``) on the driver, for fitting.
+
+    Both frames have a ``doc_id``; rows are drawn by its hash and those
+    without a label are left out.  Only the drawn ids are sent to the
+    documents, so what is broadcast and what is collected are bounded by
+    ``limit``.  Equal rows count once.
     """
     drawn = (
         labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
@@ -84,8 +102,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
         .orderBy(F.xxhash64(F.col("doc_id"), F.lit("sample")), "doc_id", "label")
         .limit(limit)
     )
-    rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")
-    return sorted({(r.text or "", r.label) for r in rows.toLocalIterator()})
+    rows = docs.select("doc_id", "text", *also).join(F.broadcast(drawn), "doc_id").select("text", "label", *also)
+    found = {(r.text or "", *r[1:]) for r in rows.toLocalIterator()}
+    return sorted(found, key=lambda r: (r[0], str(r[1:])))
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from basketry.llm.texts import id_and_text, map_texts
+from basketry.llm.texts import id_and_text, map_texts, slices
 
 # Latin letters, each with Cyrillic, Greek and other lower-case letters that look like it.
 LOOKALIKES = {
@@ -172,3 +172,14 @@ def toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         return lambda texts: [pa.array([lexicon.score(t) for t in texts.to_pylist()], pa.float64())]
 
     return map_texts(id_and_text(docs), "score double", start)
+
+
+def drop_toxic(docs: DataFrame, lexicon: Lexicon, least: float = 0.7) -> DataFrame:
+    """The documents with a score below ``least``, with all their columns; NULL texts count as empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield part.filter(pa.array([lexicon.score(t or "") < least for t in part.column("text").to_pylist()]))
+
+    return docs.mapInArrow(run, docs.schema)
