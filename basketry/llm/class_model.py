@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.texts import slices, stored
+from basketry.llm.texts import slices, split_words, stored
 
 END = ""  # Stands for the end of a text; no word is empty.
 # Words that exchange clustering places, and the classes it starts with.
@@ -47,10 +47,8 @@ class Tokens:
 
 def tokens_of(texts: pa.Array) -> Tokens:
     """Words are runs of characters other than ASCII white space, with A-Z in lower case."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    starts = split.offsets.to_numpy().astype(np.int64)
-    starts = starts - starts[0]
-    coded = split.flatten().dictionary_encode()
+    words, starts = split_words(pc.ascii_lower(texts))
+    coded = words.dictionary_encode()
     words = pa.concat_arrays([coded.dictionary.cast(pa.string()), pa.array([END])])
     codes = np.insert(coded.indices.to_numpy().astype(np.int64), starts[1:], len(words) - 1)
     return Tokens(words, codes, np.repeat(np.arange(len(texts)), np.diff(starts) + 1))

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from basketry.llm.texts import id_and_text, map_texts
+from basketry.llm.texts import id_and_text, map_texts, split_words
 
 # Byte groups of these lengths, and the lexicon, each have a table of this many rows.
 GROUPS, TABLE_BITS = (2, 3, 4), 15
@@ -47,9 +47,8 @@ class Words:
 
 
 def words_of(texts: pa.Array) -> Words:
-    words = pc.ascii_split_whitespace(pc.utf8_lower(texts))
-    starts = words.offsets.to_numpy().astype(np.int64)
-    coded = words.flatten().dictionary_encode()
+    words, starts = split_words(pc.utf8_lower(texts))
+    coded = words.dictionary_encode()
     padded = pc.binary_join_element_wise(" ", coded.dictionary, " ", "").cast(pa.large_string())
     offsets = np.frombuffer(padded.buffers()[1], np.int64)[: len(padded) + 1]
     group, table = np.frombuffer(padded.buffers()[2] or b"", np.uint8).astype(np.uint32), []
@@ -61,7 +60,7 @@ def words_of(texts: pa.Array) -> Words:
             table.append((hashed >> np.uint32(32 - TABLE_BITS)) + np.uint32(len(table) << TABLE_BITS))
     whole = np.add.reduceat(hashed, first, dtype=np.uint32) * _MIX if len(first) else np.empty(0, np.uint32)
     lexicon = (whole >> np.uint32(32 - TABLE_BITS)) + np.uint32(len(GROUPS) << TABLE_BITS)
-    return Words(starts - starts[0], coded.indices.to_numpy(), np.column_stack(table), first, lexicon)
+    return Words(starts, coded.indices.to_numpy(), np.column_stack(table), first, lexicon)
 
 
 @dataclass

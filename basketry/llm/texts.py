@@ -75,17 +75,31 @@ def map_texts(
     return rows.mapInArrow(run, schema)
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of characters other than ASCII white space of all texts, and where each text's begin.
+
+    The starts have one more entry than there are texts.
+    """
+    split = pc.ascii_split_whitespace(texts)
+    words, starts = split.flatten(), split.offsets.to_numpy().astype(np.int64)
+    starts = starts - starts[0]
+    # White space at either end of a text leaves an empty word there.
+    there = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
+    if not there.all():
+        words, starts = words.filter(pa.array(there)), np.append(0, np.cumsum(there))[starts]
+    return words, starts
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and where each text's words start (one more entry than texts).
 
     Words are runs of characters other than ASCII white space, without their
     case and without punctuation at the ends.
     """
-    words = pc.ascii_split_whitespace(pc.utf8_lower(texts))
-    flat = pc.ascii_trim(words.flatten(), ".,;:!?\"'()[]{}*#&%$|-").dictionary_encode()
-    distinct = pd.util.hash_array(flat.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-    starts = words.offsets.to_numpy().astype(np.int64)
-    return distinct.astype(np.uint64)[flat.indices.to_numpy()], starts - starts[0]
+    words, starts = split_words(pc.utf8_lower(texts))
+    coded = pc.ascii_trim(words, ".,;:!?\"'()[]{}*#&%$|-").dictionary_encode()
+    distinct = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    return distinct.astype(np.uint64)[coded.indices.to_numpy()], starts
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int, also: tuple[str, ...] = ()) -> list[tuple]:
