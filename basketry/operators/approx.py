@@ -50,6 +50,7 @@ def bernoulli_orders(facts: DataFrame, fraction: float = 0.01, seed: int = 7) ->
     The draw hashes the order id with the seed, so it needs no shuffle, keeps
     every row of a drawn order, and gives the same sample for the same seed.
     """
-    buckets = 1_000_000
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col("order_id")), F.lit(buckets)) < F.lit(int(fraction * buckets))
+    # The hash without its sign bit lies evenly below 2^63.
+    place = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("order_id")), 1)
+    draw = place < F.lit(min(int(fraction * 2**63), 2**63 - 1))
     return facts.where(draw).select("order_id", "customer_id", "country", "order_date", "net_amount")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import email_key, money_sum, net_amount
+from basketry.operators.components import connected_components
 from basketry.operators.ranking import rank_within
 
 
@@ -139,7 +140,7 @@ def rfm_scores(orders: DataFrame, reference_date: dt.date = dt.date(2025, 1, 1))
         F.datediff(F.lit(reference_date), F.col("_last")).alias("recency_days"),
         "frequency",
         "monetary",
-    )
+    ).checkpoint()  # three ranks and their joins read it
     scored = rank_within(scored, "recency_days", descending=True, name="_r", group_size="_n")
     scored = rank_within(scored, "frequency", descending=False, name="_f")
     scored = rank_within(scored, "monetary", descending=False, nulls_first=True, name="_m")
@@ -158,13 +159,11 @@ def rfm_scores(orders: DataFrame, reference_date: dt.date = dt.date(2025, 1, 1))
     )
 
 
-def identity_groups(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_groups(customers: DataFrame) -> DataFrame:
     """Customer ids linked transitively through shared normalised e-mail addresses.
 
     Each address links its customers to the smallest of them (a star, never
-    all pairs), then labels propagate to the smallest id of each connected
-    group, with pointer jumping so long chains close in few rounds.  Each
-    round's labels are checkpointed to cut the lineage.
+    all pairs); the connected groups take the smallest id as their label.
     """
     nodes = customers.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     links = (
@@ -174,34 +173,9 @@ def identity_groups(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
         .distinct()
     )
     hubs = links.groupBy("_email").agg(F.min("customer_id").alias("_hub"))
-    spokes = links.join(hubs, "_email").select(F.col("customer_id").alias("src"), F.col("_hub").alias("dst"))
-    edges = spokes.unionByName(spokes.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).where(
-        F.col("src") != F.col("dst")
-    ).distinct()
-
-    labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("customer_id", "src"), "src").select(
-            F.col("dst").alias("customer_id"), "label"
-        )
-        hooked = labels.unionByName(offered).groupBy("customer_id").agg(F.min("label").alias("label"))
-        parent = hooked.select(F.col("customer_id").alias("label"), F.col("label").alias("_grand"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "customer_id", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "customer_id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity groups did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("identity_id"), "group_size"
+    groups = connected_components(links.join(hubs, "_email").select("customer_id", "_hub"))
+    labels = nodes.join(groups.withColumnRenamed("node", "customer_id"), "customer_id", "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("identity_id")
     )
-
+    sizes = labels.groupBy("identity_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "identity_id").select("customer_id", "identity_id", "group_size")

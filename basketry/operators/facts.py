@@ -204,18 +204,33 @@ class OrderModel:
         """Distinct order_ids of cleaned orders."""
         return self.order_set.select("order_id").distinct()
 
+    @cached_property
+    def net_orders(self) -> DataFrame:
+        """Distinct cleaned orders with their net amount, each once however many records its customer has."""
+        return self.order_set.select(
+            "*",
+            net_amount().alias("net_amount"),
+            F.year("order_date").alias("order_year"),
+            F.month("order_date").alias("order_month"),
+        )
+
+    @cached_property
+    def order_keys(self) -> DataFrame:
+        """The order_id of every order that cleaning keeps, repeats included: enough to look ids up."""
+        return self.typed_orders.dropna(subset=list(ORDERS.require)).select("order_id")
+
     # keyed relations between feeds
     @cached_property
     def orphan_items(self) -> DataFrame:
-        return unmatched(self.cleaned_items, self.order_set, "order_id")
+        return unmatched(self.cleaned_items, self.order_keys, "order_id")
 
     @cached_property
     def matched_items(self) -> DataFrame:
-        return matched(self.cleaned_items, self.order_set, "order_id")
+        return matched(self.cleaned_items, self.order_keys, "order_id")
 
     @cached_property
     def orphan_returns(self) -> DataFrame:
-        return unmatched(self.cleaned_returns, self.order_set, "order_id")
+        return unmatched(self.cleaned_returns, self.order_keys, "order_id")
 
     @cached_property
     def orders_with_customers(self) -> DataFrame:

@@ -36,18 +36,3 @@ def unmatched(child: DataFrame, parent_keys: DataFrame, key: str) -> DataFrame:
 def matched(child: DataFrame, parent_keys: DataFrame, key: str) -> DataFrame:
     """Child rows whose key equals at least one parent key, each once."""
     return child.join(parent_keys.select(key), key, "left_semi").select(*child.columns)
-
-
-def left_join_split_nulls(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Left outer join on ``key`` in which left rows with a NULL key skip the shuffle.
-
-    Such rows can never match; sending them through the join would put them
-    all in one partition.
-    """
-    joined = left.where(F.col(key).isNotNull()).join(right, key, "left")
-    out_cols = [c for c in joined.columns]
-    extra = [f for f in right.schema.fields if f.name != key]
-    nulls = left.where(F.col(key).isNull()).select(
-        *[F.col(c) for c in left.columns], *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
-    )
-    return joined.select(*out_cols).unionByName(nulls.select(*out_cols))

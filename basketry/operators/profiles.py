@@ -15,17 +15,21 @@ def column_profile(table_name: str, raw: DataFrame) -> DataFrame:
     """Per column of a text table: rows, nulls, blanks, distinct values and longest value.
 
     The columns are unpivoted into (column_name, value) pairs so a single
-    aggregation profiles them all.
+    aggregation profiles them all.  An empty table still has a row per column.
     """
+    columns = raw.sparkSession.createDataFrame([(c,) for c in raw.columns], "column_name string")
     cells = raw.unpivot([], raw.columns, "column_name", "value")
-    return cells.groupBy("column_name").agg(
-        F.lit(table_name).alias("table_name"),
+    profile = cells.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("value").isNull()).alias("nulls"),
         F.count_if(F.col("value").rlike(r"^\s*\z")).alias("blanks"),
         F.countDistinct("value").alias("distinct_values"),
         F.max(F.char_length("value")).cast("int").alias("max_length"),
-    ).select("table_name", "column_name", "rows", "nulls", "blanks", "distinct_values", "max_length")
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")]
+    return columns.join(profile, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", *counts, "max_length"
+    )
 
 
 def conflicting_keys(feed: str, rows: DataFrame, key: str) -> DataFrame:

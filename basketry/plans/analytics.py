@@ -375,7 +375,7 @@ def return_risk_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """One spend-and-frequency segment per customer."""
-    return learn.customer_segments(load_model(spark, folder).order_facts)
+    return learn.customer_segments(load_model(spark, folder).net_orders)
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,4 +386,4 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue forecast for the six months after the last order month."""
-    return learn.monthly_revenue_forecast(load_model(spark, folder).order_facts)
+    return learn.monthly_revenue_forecast(load_model(spark, folder).net_orders)

@@ -113,12 +113,13 @@ def run_gated_batch(model: OrderModel, root: str, thresholds: Mapping[str, float
     """Order-grain batch job: the quality gate first, then every dataset under ``root``.
 
     Raises :class:`~basketry.operators.quality.QualityGateError` before
-    writing anything when a check fails.  Returns rows per written folder.
+    writing anything, staged feeds included, when a check fails.  Returns rows per written folder.
     """
     spark = model.feeds.orders.sparkSession
-    model = staged_model(model, run_folder(spark, "staging"))
     metrics = metrics_of(model)
-    quality.enforce_gate(quality.quality_gate(metrics, thresholds))
+    verdict = quality.enforce_gate(quality.quality_gate(metrics, thresholds))
+    metrics = spark.createDataFrame([tuple(row[c] for c in metrics.columns) for row in verdict], metrics.schema)
+    model = staged_model(model, run_folder(spark, "staging"))
 
     out = _Outputs(spark, root)
     facts = out.write(

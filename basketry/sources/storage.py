@@ -55,8 +55,13 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with CSV files of ``df``, each with a header row."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Replace ``path`` with CSV files of ``df``, each with a header row.
+
+    With a single column, values are quoted: a NULL would otherwise be a
+    blank line, which readers skip.
+    """
+    quote_all = str(len(df.columns) == 1).lower()
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS, quoteAll=quote_all).csv(path)
 
 
 def write_partitioned_parquet(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -48,9 +48,18 @@ def test_only_needed_columns_are_read(spark, small_dir):
     assert "ReadSchema: struct<order_id:string,total_amount:string>" in text
 
 
-def test_ranks_use_range_partitioning(spark, small_dir):
-    text = plan_text(order_grain.spend_rank_by_country_order_grain(spark, small_dir))
-    assert "rangepartitioning" in text
+def test_ranks_use_range_partitioning(spark, small_dir, monkeypatch):
+    # The ranks' slices are stored before the ranks are derived, so they are in a plan of their own.
+    stored, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self: stored.append(plan_text(self)) or checkpoint(self))
+    order_grain.spend_rank_by_country_order_grain(spark, small_dir)
+    assert any("rangepartitioning" in text for text in stored)
+
+
+def test_scans_are_not_dealt_out_again(spark, small_dir):
+    text = plan_text(conformed.typed_orders(spark, small_dir))
+    assert "Exchange" not in text
 
 
 def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir):
