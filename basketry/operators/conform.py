@@ -15,9 +15,12 @@ from basketry.functions import parse_day, parse_double, parse_whole
 from basketry.sources.feeds import FeedSpec
 
 
-def typed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Numbers typed by lenient parsing; other columns, dates included, stay text."""
-    cols = []
+def typed(raw: DataFrame, spec: FeedSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Numbers typed by lenient parsing; other columns, dates included, stay text.
+
+    ``keep`` names columns besides the feed's own that come first, unchanged.
+    """
+    cols = [F.col(c) for c in keep]
     for c in spec.columns:
         if c in spec.doubles:
             cols.append(parse_double(c).alias(c))

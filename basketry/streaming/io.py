@@ -40,14 +40,19 @@ def single_file_source(path: str) -> str:
     return path
 
 
-def stream_feed(spark: SparkSession, source: str, spec: FeedSpec, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of a raw feed read as a stream under the feed's all-text schema."""
-    reader = spark.readStream.schema(spec.raw_schema)
+def stream_files(spark: SparkSession, source: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files read as a stream under a fixed schema."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(source)
 
 
+def stream_feed(spark: SparkSession, source: str, spec: FeedSpec, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files of a raw feed read as a stream under the feed's all-text schema."""
+    return stream_files(spark, source, spec.raw_schema, max_files_per_trigger)
+
+
 def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     error = query.exception()

@@ -20,9 +20,11 @@ from pyspark.sql.types import ArrayType, DateType, DoubleType, IntegerType, Long
 
 from basketry.functions import net_amount, normalised
 from basketry.operators import conform
+from basketry.operators.history import dated_arrivals
 from basketry.plans.common import load_model, sql_label, with_feeds
 from basketry.plans.analytics import DAILY_REVENUE_SQL
 from basketry.plans.facts import REFUND_ANOMALIES_SQL
+from basketry.plans.history import DATED_ARRIVALS_SQL
 from basketry.sources.feeds import ITEMS, ORDERS, RETURNS, feed_path
 from basketry.sources.storage import run_folder
 from basketry.streaming.io import (
@@ -33,6 +35,7 @@ from basketry.streaming.io import (
     single_file_source,
     snapshot,
     stream_feed,
+    stream_files,
 )
 
 
@@ -410,58 +413,41 @@ GROUP BY ALL
 
 # ---------------------------------------------------------------- late order drop
 
-LATE_DROP = _schema(("order_date", DateType()), ("orders", LongType()))
-BATCH_DAYS = _schema(("order_date", DateType()), ("orders", LongType()), ("latest", DateType()))
+ARRIVALS = StructType(
+    [StructField("arrival_id", LongType()), StructField("arrived_on", DateType()), *ORDERS.raw_schema.fields]
+)
 
 
 def count_orders_dropping_late(
     spark: SparkSession,
-    order_source: str,
+    arrival_source: str,
     root: str,
     allowed_lateness_days: int = 30,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Orders per day, dropping orders dated more than ``allowed_lateness_days``
-    before the latest order date seen in earlier micro-batches.
-
-    Spark's own watermark only promises to keep rows inside the lateness; it
-    may or may not drop later ones.  Here the cut-off is explicit: every
-    micro-batch stores its per-day counts and its latest date under its
-    batch id, and reads the cut-off from the batches before it, so a replayed
-    batch rewrites exactly the same folder.
+    """Orders per day, dropping those that arrive more than ``allowed_lateness_days`` after their date.
+
+    Every row carries its day of arrival, so whether it is late does not
+    depend on how the stream is cut into micro-batches or on one misread date
+    that would move a watermark ahead.  Repeats of an order count once.
     """
-    dated = _cleaned_order_rows(stream_feed(spark, order_source, ORDERS, max_files_per_trigger)).where(
-        F.col("order_date").isNotNull()
+    timely = dated_arrivals(stream_files(spark, arrival_source, ARRIVALS, max_files_per_trigger)).where(
+        F.col("arrived_on") <= F.date_add("order_date", allowed_lateness_days)
     )
-    log = f"{root}/daily"
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_output(batch.sparkSession, log, StructType([*BATCH_DAYS.fields, StructField("batch_id", LongType())]))
-        latest_before = earlier.where(F.col("batch_id") < batch_id).agg(F.max("latest")).first()[0]
-        kept = batch
-        if latest_before is not None:
-            kept = batch.where(F.col("order_date") >= F.date_sub(F.lit(latest_before), allowed_lateness_days))
-        latest = batch.agg(F.max("order_date")).first()[0]
-        per_day = kept.groupBy("order_date").agg(F.count(F.lit(1)).alias("orders")).withColumn(
-            "latest", F.lit(latest).cast("date")
-        )
-        # A batch whose rows are all late still records its latest date.
-        marker = batch.sparkSession.createDataFrame([(None, 0, latest)], BATCH_DAYS)
-        per_day.unionByName(marker).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
-
-    query = (
-        dated.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", f"{root}/_checkpoints/daily")
-        .trigger(availableNow=True)
-        .start()
+    counts = timely.select("order_date", "order_id").dropDuplicates().groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("orders")
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    counts = read_output(spark, log, BATCH_DAYS).where(F.col("order_date").isNotNull())
-    return counts.groupBy("order_date").agg(F.sum("orders").cast("long").alias("orders"))
+    changelog(counts, f"{root}/daily", f"{root}/_checkpoints/daily")
+    return current_values(spark, f"{root}/daily", DAILY_ORDERS, ["order_date"])
 
 
 def streaming_late_order_drop(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders per day from the streamed order feed, late arrivals beyond 30 days dropped."""
-    return count_orders_dropping_late(spark, _source(folder, ORDERS), run_folder(spark, "streaming_late_order_drop"))
+    """Orders per day from the streamed arrivals, those over 30 days late dropped."""
+    source = single_file_source(f"{folder.rstrip('/')}/order_arrival_feed.parquet")
+    return count_orders_dropping_late(spark, source, run_folder(spark, "streaming_late_order_drop"))
+
+
+STREAMING_LATE_ORDER_DROP_SQL = f"""
+SELECT order_date, count(DISTINCT order_id) AS orders FROM ({DATED_ARRIVALS_SQL})
+WHERE arrived_on <= order_date + 30 GROUP BY order_date
+"""

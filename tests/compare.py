@@ -8,7 +8,15 @@ import os
 
 import duckdb
 
-FEED_TABLES = ("order_feed", "order_item_feed", "return_feed", "customer_feed")
+FEED_TABLES = (
+    "order_feed",
+    "order_item_feed",
+    "return_feed",
+    "customer_feed",
+    "order_arrival_feed",
+    "return_line_feed",
+    "customer_change_feed",
+)
 
 
 def data_root() -> str:

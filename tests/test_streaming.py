@@ -1,5 +1,7 @@
 """Streaming jobs resume from their checkpoints without losing or repeating rows."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,14 +111,20 @@ def test_sessions_count_an_order_seen_on_two_days_once(spark, landing):
 def test_late_orders_beyond_the_allowed_lateness_are_dropped(spark, landing):
     root = run_folder(spark, "test_late")
     source = f"{landing}/orders"
-    # Made-up orders: the second batch moves the watermark past January 1, so the third is too late.
+    # Made-up arrivals: O1 repeats, O3 comes 60 days late, and O4 exactly as late as allowed.
     batches = [
-        [("O1", "C1", "2024-01-01", "shipped", "10", "0")],
-        [("O2", "C1", "2024-03-01", "shipped", "10", "0")],
-        [("O3", "C2", "2024-01-01", "shipped", "10", "0"), ("O4", "C2", "2024-02-25", "shipped", "10", "0")],
+        [(1, dt.date(2024, 1, 1), "O1", "C1", "2024-01-01", "shipped", "10", "0")],
+        [
+            (2, dt.date(2024, 1, 2), "O1", "C1", "2024-01-01", "shipped", "10", "0"),
+            (3, dt.date(2024, 3, 1), "O2", "C1", "2024-03-01", "shipped", "10", "0"),
+        ],
+        [
+            (4, dt.date(2024, 3, 1), "O3", "C2", "2024-01-01", "shipped", "10", "0"),
+            (5, dt.date(2024, 3, 2), "O4", "C2", "2024-02-01", "shipped", "10", "0"),
+        ],
     ]
     for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, ORDERS.raw_schema).coalesce(1).write.parquet(f"{source}/batch={i}")
+        spark.createDataFrame(rows, streaming.ARRIVALS).coalesce(1).write.parquet(f"{source}/batch={i}")
     counts = streaming.count_orders_dropping_late(spark, source, root, allowed_lateness_days=30, max_files_per_trigger=1)
     got = {r.order_date.isoformat(): r.orders for r in counts.collect()}
-    assert got == {"2024-01-01": 1, "2024-03-01": 1, "2024-02-25": 1}
+    assert got == {"2024-01-01": 1, "2024-03-01": 1, "2024-02-01": 1}
