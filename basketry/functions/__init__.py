@@ -1,6 +1,6 @@
 """Column expressions: lenient parsing, label normalisation and money arithmetic."""
 
-from basketry.functions.money import money_sum, net_amount, percent_of, ratio
+from basketry.functions.money import money_parts, money_sum, money_total, net_amount, percent_of, ratio
 from basketry.functions.parsing import (
     DEFAULT_DAY_FORMATS,
     parse_day,
@@ -13,7 +13,9 @@ from basketry.functions.text import email_key, normalise_label, normalised
 __all__ = [
     "DEFAULT_DAY_FORMATS",
     "email_key",
+    "money_parts",
     "money_sum",
+    "money_total",
     "net_amount",
     "normalise_label",
     "normalised",

@@ -27,9 +27,27 @@ def money_sum(c: Column | str) -> Column:
     gets the plain double sum, as adding doubles would give.
     """
     c = F.col(c) if isinstance(c, str) else c
-    inexact = F.count_if(F.isnan(c) | (F.abs(c) >= F.lit(EXACT_SUM_LIMIT)))
     exact = F.try_sum(c.try_cast(EXACT_SUM_TYPE)).cast("double")
-    return F.when(inexact > 0, F.sum(c)).otherwise(F.coalesce(exact, F.sum(c)))
+    return F.when(_inexact(c) > 0, F.sum(c)).otherwise(F.coalesce(exact, F.sum(c)))
+
+
+def _inexact(c: Column) -> Column:
+    return F.count_if(F.isnan(c) | (F.abs(c) >= F.lit(EXACT_SUM_LIMIT)))
+
+
+def money_parts(c: Column | str) -> Column:
+    """A group's share of a :func:`money_sum` that is taken in two steps, still exact."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.struct(
+        _inexact(c).alias("inexact"), F.try_sum(c.try_cast(EXACT_SUM_TYPE)).alias("exact"), F.sum(c).alias("plain")
+    )
+
+
+def money_total(parts: str) -> Column:
+    """The :func:`money_sum` over all rows behind a column of :func:`money_parts`."""
+    exact, plain = F.col(f"{parts}.exact"), F.col(f"{parts}.plain")
+    inexact = F.sum(f"{parts}.inexact") + F.count_if(exact.isNull() & plain.isNotNull())
+    return F.when(inexact > 0, F.sum(plain)).otherwise(F.coalesce(F.try_sum(exact).cast("double"), F.sum(plain)))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

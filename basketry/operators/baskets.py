@@ -7,7 +7,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions import money_sum, normalised
+from basketry.functions import money_parts, money_total, normalised
 from basketry.operators.ranking import top_k_within
 
 
@@ -55,8 +55,9 @@ def co_purchase_pairs(items: DataFrame, min_orders: int = 25) -> DataFrame:
 
 def category_baskets(items: DataFrame) -> DataFrame:
     """Per order: the set of normalised categories of its lines, NULL left out; empty sets dropped."""
+    pairs = items.where(F.col("order_id").isNotNull()).select("order_id", "category").distinct()
     return (
-        with_normalised_label(items.where(F.col("order_id").isNotNull()).select("order_id", "category"), "category", "category_norm")
+        with_normalised_label(pairs, "category", "category_norm")
         .where(F.col("category_norm").isNotNull())
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_set("category_norm")).alias("items"))
@@ -84,12 +85,17 @@ def frequent_category_sets(items: DataFrame, min_support: float = 0.02) -> DataF
 
 
 def top_products_by_category(items: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` products with the highest line revenue per normalised category."""
+    """The ``k`` products with the highest line revenue per normalised category.
+
+    Lines are summed per raw category spelling and product first, so the join
+    with the normalised labels sees those sums and not the lines.
+    """
     priced = items.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
+    by_spelling = priced.groupBy("category", "product_id").agg(money_parts(line_value()).alias("_value"))
     revenue = (
-        with_normalised_label(priced.select("product_id", "category", line_value().alias("_value")), "category", "category_norm")
+        with_normalised_label(by_spelling, "category", "category_norm")
         .groupBy("category_norm", "product_id")
-        .agg(money_sum("_value").alias("revenue"))
+        .agg(money_total("_value").alias("revenue"))
     )
     top = top_k_within(
         revenue, ["category_norm"], [F.col("revenue").desc_nulls_last(), F.col("product_id").asc_nulls_last()], k

@@ -219,6 +219,11 @@ class OrderModel:
         """The order_id of every order that cleaning keeps, repeats included: enough to look ids up."""
         return self.typed_orders.dropna(subset=list(ORDERS.require)).select("order_id")
 
+    @cached_property
+    def order_rows(self) -> DataFrame:
+        """Cleaned orders with exact repeats left in, for results that repeats cannot change."""
+        return conform.normalise_rows(self.typed_orders, ORDERS)
+
     # keyed relations between feeds
     @cached_property
     def orphan_items(self) -> DataFrame:

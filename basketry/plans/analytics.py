@@ -349,7 +349,7 @@ FROM subsets GROUP BY subset HAVING count(*) >= 0.02 * (SELECT n FROM nb)
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch estimate of distinct buying customers per order month."""
-    return approx.approx_distinct_by_month(load_model(spark, folder).cleaned_orders)
+    return approx.approx_distinct_by_month(load_model(spark, folder).order_rows)
 
 
 def approx_net_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -169,14 +169,17 @@ def gated_order_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_returns_analysis(model: OrderModel, root: str) -> DataFrame:
     """Lines joined to claims with refund and return flags; writes the rates and top refunders."""
-    model = staged_model(model, run_folder(model.feeds.orders.sparkSession, "staging"))
-    joined = returns.flag_returns(model.orders_with_returns)
+    spark = model.feeds.orders.sparkSession
+    staging = run_folder(spark, "staging")
+    flagged = returns.flag_returns(staged_model(model, staging).orders_with_returns)
+    # Three reports and the result read the joined rows, so the joins run once.
+    flagged.write.parquet(f"{staging}/orders_with_returns")
+    joined = read_parquet_like(spark, f"{staging}/orders_with_returns", flagged.schema)
     reports_by_name = {
         "return_rate_overall": returns.return_rate_overall(joined),
         "return_rate_by_customer": returns.return_rate_by_customer(joined),
         "top_refunds": returns.top_refunds(returns.refund_totals(joined)),
     }
-    spark = model.feeds.orders.sparkSession
     write_one = inheritable_thread_target(spark)(lambda item: write_csv(item[1], f"{root}/{item[0]}"))
     with ThreadPoolExecutor(max_workers=len(reports_by_name)) as pool:
         list(pool.map(write_one, reports_by_name.items()))

@@ -10,7 +10,8 @@ from basketry.plans.common import load_model, sql_money_sum, with_feeds
 
 def spend_rank_by_country_order_grain(spark: SparkSession, folder: str) -> DataFrame:
     """Customers ranked by order-grain lifetime spend within each country."""
-    return reports.spend_rank_by_country(load_model(spark, folder).order_facts)
+    model = load_model(spark, folder)
+    return reports.rank_spend(reports.lifetime_spend_by_profile(model.net_orders, model.customer_set))
 
 
 SPEND_RANK_BY_COUNTRY_ORDER_GRAIN_SQL = with_feeds(

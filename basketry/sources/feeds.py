@@ -6,12 +6,15 @@ about a feed, so one set of operators serves all four feeds.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from basketry.sources.storage import scan_csv
+
 
 @dataclass(frozen=True)
 class FeedSpec:
@@ -114,3 +117,19 @@ def read_feed(spark: SparkSession, folder: str, spec: FeedSpec) -> DataFrame:
 def read_feeds(spark: SparkSession, folder: str) -> Feeds:
     """Read all four stored feeds of a folder."""
     return Feeds(*(read_feed(spark, folder, spec) for spec in ALL_FEEDS))
+
+
+def read_deliveries(spark: SparkSession, root: str, options: Mapping[str, Mapping[str, str]] | None = None) -> Feeds:
+    """Read all four feeds from folders of CSV files, ``root/<label>`` each (``orders``, ``order_items``, ...).
+
+    ``options`` holds CSV reader options per label.  Large files are split
+    over tasks, so a value cannot hold a line break unless the feed's options
+    set ``multiLine``.
+    """
+    options = options or {}
+    return Feeds(
+        *(
+            scan_csv(spark, f"{root.rstrip('/')}/{s.label}", s.raw_schema, {"multiLine": "false", **options.get(s.label, {})})
+            for s in ALL_FEEDS
+        )
+    )

@@ -6,7 +6,7 @@ Every sink replaces its target folder, so a rerun leaves the same contents.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,19 +49,30 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/basketry/{name}/{uuid.uuid4().hex}"
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files with a header under a fixed schema, binding columns by position."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+def _dialect(defaults: dict[str, str], options: Mapping[str, str]) -> dict[str, str]:
+    """``options`` over ``defaults``; a quote character given alone is also its own escape."""
+    escape = {"escape": options["quote"]} if "quote" in options else {}
+    return defaults | escape | dict(options)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def scan_csv(spark: SparkSession, path: str, schema: StructType, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Read CSV files with a header under a fixed schema, binding columns by position.
+
+    ``options`` are Spark's CSV reader options, such as ``sep`` and ``quote``.
+    Values may hold line breaks, so each file is read by one task; with
+    ``multiLine`` set to false, large files are split.
+    """
+    return spark.read.schema(schema).options(**_dialect(CSV_READ_OPTIONS, options or {})).csv(path)
+
+
+def write_csv(df: DataFrame, path: str, options: Mapping[str, str] | None = None) -> None:
     """Replace ``path`` with CSV files of ``df``, each with a header row.
 
     With a single column, values are quoted: a NULL would otherwise be a
     blank line, which readers skip.
     """
-    quote_all = str(len(df.columns) == 1).lower()
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS, quoteAll=quote_all).csv(path)
+    quote_all = {"quoteAll": str(len(df.columns) == 1).lower()}
+    df.write.mode("overwrite").options(**_dialect(CSV_WRITE_OPTIONS | quote_all, options or {})).csv(path)
 
 
 def write_partitioned_parquet(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
