@@ -9,8 +9,8 @@ from basketry.operators.quality import QualityGateError
 from basketry.plans.common import load_model
 from basketry.plans.jobs import run_gated_batch, run_nightly_batch, run_returns_analysis
 from basketry.plans.storage import csv_round_trip, parquet_round_trip, quarantine
-from basketry.sources.feeds import CUSTOMERS
-from basketry.sources.storage import run_folder
+from basketry.sources.feeds import ALL_FEEDS, CUSTOMERS, RETURNS, read_deliveries
+from basketry.sources.storage import run_folder, write_csv
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -36,6 +36,19 @@ def test_csv_round_trip_keeps_values(spark):
     assert header.strip() == ",".join(CUSTOMERS.columns)
 
 
+def test_deliveries_keep_values_in_their_own_dialects(spark):
+    # Made-up claims with the delivery's own delimiter, both quote characters and padding.
+    claims = [("R1", "O1", " 2024-01-01 ", "it's | \"broken\"", "1.5"), ("R2", None, "", "'", "-3")]
+    options = {"returns": {"sep": "|", "quote": "'"}, "customers": {"sep": ";"}}
+    root = run_folder(spark, "test_deliveries")
+    for spec in ALL_FEEDS:
+        rows = spark.createDataFrame(claims if spec is RETURNS else [], spec.raw_schema)
+        write_csv(rows, f"{root}/{spec.label}", options.get(spec.label))
+    feeds = read_deliveries(spark, root, options)
+    assert_same_rows(spark_rows(feeds.returns), [tuple(v or None for v in r) for r in claims], "returns")
+    assert feeds.orders.count() == feeds.customers.count() == feeds.items.count() == 0
+
+
 def test_partitioned_parquet_replaces_and_keeps_null_partition(spark, small_dir):
     facts = load_model(spark, small_dir).order_facts
     path = run_folder(spark, "test_parquet") + "/facts"
