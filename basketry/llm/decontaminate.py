@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.texts import id_and_text, slices, stored, word_hashes
+from basketry.llm.texts import ROW_KEY, drop_rows, id_and_text, slices, stored, word_hashes
 
 # Bits of the filter that tells documents' word runs that no item has: 2 MB, whatever the benchmark's size.
 FILTER_BITS = 24
@@ -179,5 +179,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float = 0.8, se
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, least_coverage: float = 0.8, seed: int = 5) -> DataFrame:
-    """The documents into which no benchmark item has leaked; rows with a NULL id stay."""
-    return docs.join(leaks(docs, benchmark, least_coverage, seed).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents into which no benchmark item has leaked, with all their columns."""
+
+    def found(keyed: DataFrame) -> DataFrame:
+        rows = keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")
+        return leaks(rows, benchmark, least_coverage, seed).select(F.col("doc_id").alias(ROW_KEY)).distinct()
+
+    return drop_rows(docs, found)

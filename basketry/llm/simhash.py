@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.texts import id_and_text, map_texts, stored
+from basketry.llm.texts import ROW_KEY, drop_rows, id_and_text, map_texts, stored, with_row_key
 from basketry.operators.components import connected_components
 
 # Eight reference fingerprints, one byte of distance each in a packed 64-bit table row.
@@ -54,7 +54,7 @@ def fingerprint(text: bytes, width: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
-    """doc_id and its text's fingerprint as a signed 64-bit ``fp``; a NULL text counts as empty."""
+    """doc_id, ``ROW_KEY`` and the text's fingerprint as a signed 64-bit ``fp``; a NULL text counts as empty."""
 
     def start():
         def work(texts: pa.Array):
@@ -63,7 +63,7 @@ def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
 
         return work
 
-    return map_texts(id_and_text(docs), "fp long", start)
+    return map_texts(id_and_text(with_row_key(docs), also=(ROW_KEY,)), "fp long", start)
 
 
 def _pivot_table() -> Column:
@@ -113,18 +113,24 @@ def near_duplicates(docs: DataFrame, width: int = 3, max_distance: int = 3) -> D
     A component made only of NULL ids has a NULL component_id; repeated rows
     stay repeated.
     """
+    return _grouped(docs, width, max_distance).select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id")
+    )
+
+
+def _grouped(docs: DataFrame, width: int, max_distance: int) -> DataFrame:
+    """Per document its id, ``ROW_KEY``, ``fp`` and the ``first`` row of its component: of the smallest id, NULL ids last."""
     marked = stored(fingerprints(docs, width), "fingerprints")
-    distinct = stored(marked.groupBy("fp").agg(F.min("doc_id").alias("least_id")), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)
+    distinct = stored(marked.groupBy("fp").agg(F.min(row).alias("least")), "fingerprints")
     groups = connected_components(fingerprint_links(distinct, max_distance)).withColumnRenamed("node", "fp")
     labelled = distinct.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    smallest = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    by_print = labelled.select("fp", "component").join(smallest, "component").select("fp", "component_id")
-    return marked.join(by_print, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    smallest = labelled.groupBy("component").agg(F.min("least").alias("first"))
+    by_print = labelled.select("fp", "component").join(smallest, "component").select("fp", "first")
+    return marked.join(by_print, "fp")
 
 
 def keep_one_per_group(docs: DataFrame, width: int = 3, max_distance: int = 3) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id; NULL ids always stay."""
-    dropped = near_duplicates(docs, width, max_distance).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Of each group of near-duplicates, one row with the smallest id; one without an id only where no other has any."""
+    others = F.col(ROW_KEY) != F.col(f"first.{ROW_KEY}")
+    return drop_rows(docs, lambda keyed: _grouped(keyed, width, max_distance).where(others))

@@ -15,6 +15,8 @@ from basketry.sources.storage import run_folder
 
 # Texts handed to one call of a batch function; one longer text goes alone.
 SLICE_BYTES = 8 << 20
+# Tells rows apart where their ids are missing or repeated.
+ROW_KEY = "_row_key"
 
 
 def fold(key: str, folds: int) -> Column:
@@ -22,9 +24,17 @@ def fold(key: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0))
 
 
-def id_and_text(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Only the id and the text, NULL texts as empty ones; other columns cannot clash from here on."""
-    return rows.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+def id_and_text(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", also: tuple[str, ...] = ()) -> DataFrame:
+    """Only the id, the text and ``also``, NULL texts as empty ones; other columns cannot clash from here on."""
+    return rows.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), *also)
+
+
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """The rows with a unique ``ROW_KEY``, unless they have one.
+
+    A new key holds for one evaluation: store the result before using it twice.
+    """
+    return rows if ROW_KEY in rows.columns else rows.withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -39,6 +49,15 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def drop_rows(docs: DataFrame, found: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` whose ``ROW_KEY`` is not among those that ``found`` returns for them.
+
+    Rows without a key are stored with one first.
+    """
+    keyed = docs if ROW_KEY in docs.columns else stored(with_row_key(docs), "keyed_rows")
+    return keyed.join(found(keyed).select(ROW_KEY), ROW_KEY, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def slices(batch: pa.RecordBatch, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch with a ``text`` column into runs of rows holding about ``limit`` bytes of text."""
     sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)

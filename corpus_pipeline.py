@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.llm import bpe, decontaminate, exact_dedup, simhash, toxicity
 from basketry.llm.queries import LEAST_SCORE, tokenizer_file, toxicity_lexicon
-from basketry.llm.texts import read_table, stored
+from basketry.llm.texts import ROW_KEY, read_table, stored, with_row_key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose toxicity score is below the threshold."""
-    return toxicity.drop_toxic(docs, toxicity_lexicon(docs, read_table(spark, folder, "labels")), LEAST_SCORE)
+    """Keep documents whose toxicity score is below the threshold, and give each row the key that later stages drop by."""
+    lexicon = toxicity_lexicon(docs, read_table(spark, folder, "labels"))
+    return toxicity.drop_toxic(with_row_key(docs.drop(ROW_KEY)), lexicon, LEAST_SCORE)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

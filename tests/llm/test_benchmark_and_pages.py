@@ -24,6 +24,13 @@ def test_leaks_are_found_whole_reordered_and_in_capitals(spark):
     assert decontaminate.leaks(docs, benchmark.where("false")).count() == 0
 
 
+def test_a_leak_drops_only_its_own_row(spark):
+    item = " ".join(ITEM)
+    docs = spark.createDataFrame([(1, f"{OTHER} {item}"), (1, OTHER)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [r.text for r in decontaminate.drop_leaked(docs, benchmark).collect()] == [OTHER]
+
+
 def test_tiles_do_not_overlap_and_longest_go_first():
     item, text = np.array([1, 2, 3, 4, 5, 6, 7, 8], np.uint64), np.array([5, 6, 7, 8, 1, 2, 3, 4, 5, 6, 1, 2, 3], np.uint64)
     assert decontaminate.tile(item, text, 2) == [(6, 0, 4), (2, 6, 2)]

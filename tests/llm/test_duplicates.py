@@ -39,11 +39,19 @@ def test_equal_texts_form_one_group(docs, keep):
         assert row.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_dropping_copies_keeps_columns_and_rows_without_id(spark, docs):
-    extra = spark.createDataFrame([(None, "a b c d", "r", 1, "c", "k")], SCHEMA)
+def test_dropping_copies_keeps_columns_and_unique_rows_without_id(spark, docs):
+    extra = spark.createDataFrame([(None, t, "r", 1, "c", "k") for t in ("a b c d", "only here")], SCHEMA)
     kept = exact_dedup.drop_duplicates(docs.unionByName(extra))
     assert kept.columns == docs.columns
-    assert kept.count() == len({t or "" for t in TEXTS}) + 1
+    assert sorted(r.text or "" for r in kept.collect()) == sorted({t or "" for t in TEXTS} | {"only here"})
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_duplicates, simhash.keep_one_per_group])
+def test_rows_are_dropped_one_by_one_where_ids_repeat(spark, drop):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    rows = [(5, first), (7, first), (5, second), (7, second), (9, third), (9, third)]
+    kept = drop(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == [first, second, third]
 
 
 def test_repeated_rows_and_empty_tables(spark, docs):
