@@ -131,8 +131,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float = 0.8, se
 
     Returns doc_id, item_id, coverage and tiles (their number).  Items with
     fewer than ``seed`` words cannot leak; NULL texts count as empty.  Equal
-    rows of either table give equal pairs once; rows with a NULL id are left
-    out.  An empty table gives no pairs.
+    rows of either table give equal pairs once.  Documents with a NULL id are
+    searched like others; items with one are left out, as no pair could name
+    them.  An empty table gives no pairs.
     """
     items = stored(_items(benchmark.where(F.col("item_id").isNotNull()), seed).distinct(), "benchmark_items")
     runs = items.select("item_id", F.posexplode("runs").alias("place", "key"))
@@ -142,20 +143,20 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float = 0.8, se
     filter_bits = np.zeros(1 << FILTER_BITS, bool)
     for row in runs.select(top.alias("bit")).distinct().toLocalIterator():
         filter_bits[row.bit] = True
-    shared = _shared_stretches(docs.where(F.col("doc_id").isNotNull()), seed, filter_bits).distinct()
-    shared = stored(shared.withColumn("row", F.xxhash64("stretches")), "benchmark_stretches")
+    shared = _shared_stretches(docs, seed, filter_bits).distinct()
+    shared = stored(shared.withColumn("row", F.monotonically_increasing_id()), "benchmark_stretches")
 
     # Tiles only cover words of shared runs, so their number bounds the coverage from above.
     key = F.explode("keys").alias("key")
     width = F.size("item_words")
     candidates = (
-        shared.select("doc_id", "row", key)
+        shared.select("row", key)
         .join(runs, "key")
-        .groupBy("doc_id", "row", "item_id")
+        .groupBy("row", "item_id")
         .agg(F.count(F.lit(1)).alias("runs"))
         .join(items.select("item_id", "item_words"), "item_id")
         .where(F.col("runs") * seed >= F.lit(least_coverage) * width)
-        .join(shared.select("doc_id", "row", "stretches"), ["doc_id", "row"])
+        .join(shared.select("doc_id", "row", "stretches"), "row")
         .select("doc_id", "item_id", "item_words", "stretches")
     )
 
@@ -179,10 +180,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float = 0.8, se
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, least_coverage: float = 0.8, seed: int = 5) -> DataFrame:
-    """The documents into which no benchmark item has leaked, with all their columns."""
+    """The documents into which no benchmark item has leaked, with all their columns; ids may be missing in both tables."""
+    items = benchmark.select("text").distinct().withColumn("item_id", F.monotonically_increasing_id())
 
     def found(keyed: DataFrame) -> DataFrame:
         rows = keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")
-        return leaks(rows, benchmark, least_coverage, seed).select(F.col("doc_id").alias(ROW_KEY)).distinct()
+        return leaks(rows, items, least_coverage, seed).select(F.col("doc_id").alias(ROW_KEY)).distinct()
 
     return drop_rows(docs, found)

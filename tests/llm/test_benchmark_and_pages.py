@@ -31,6 +31,14 @@ def test_a_leak_drops_only_its_own_row(spark):
     assert [r.text for r in decontaminate.drop_leaked(docs, benchmark).collect()] == [OTHER]
 
 
+def test_rows_without_id_are_searched_for_items(spark):
+    item, unnamed = " ".join(ITEM), " ".join(f"unnamed{i}" for i in range(20))
+    docs = spark.createDataFrame([(None, f"{OTHER} {item}"), (None, OTHER), (3, unnamed)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item), (None, unnamed)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontaminate.leaks(docs, benchmark).collect()] == [(None, 7)]
+    assert [r.text for r in decontaminate.drop_leaked(docs, benchmark).collect()] == [OTHER]
+
+
 def test_tiles_do_not_overlap_and_longest_go_first():
     item, text = np.array([1, 2, 3, 4, 5, 6, 7, 8], np.uint64), np.array([5, 6, 7, 8, 1, 2, 3, 4, 5, 6, 1, 2, 3], np.uint64)
     assert decontaminate.tile(item, text, 2) == [(6, 0, 4), (2, 6, 2)]

@@ -54,6 +54,13 @@ def test_rows_are_dropped_one_by_one_where_ids_repeat(spark, drop):
     assert sorted(r.text for r in kept.collect()) == [first, second, third]
 
 
+def test_near_copies_without_id_are_dropped(spark):
+    text = " ".join(f"a{i}" for i in range(30))
+    rows = [(None, text), (4, text.upper()), (None, "one two three"), (None, "One two three")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept.collect()) == [(0, "one two three"), (4, text)]
+
+
 def test_repeated_rows_and_empty_tables(spark, docs):
     twice = docs.unionByName(docs)
     assert {r.group_size % 2 for r in exact_dedup.duplicate_groups(twice).collect()} == {0}
