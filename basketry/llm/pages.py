@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -38,13 +39,21 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that hold no article text.
 SKIPPED = set("aside button dialog footer form head menu nav object select svg template canvas audio video".split())
-# Words in a class, id or role that mark page furniture, adverts, notices and reader comments.
+# Words in the names (classes, ids and roles) of page furniture, adverts, notices and reader comments.
 FURNITURE = set(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary"
     " consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices popup"
     " promo promoted promotion recommended related replies respond search share sharing sidebar social sponsor"
     " sponsored subscribe subscription toolbar widget".split()
 )
+# Words that may join those: "comment-list" names furniture, but "has-sidebar" only tells what a page has.
+PLAIN_WORDS = set(
+    "area bar block bottom box button buttons container form global group icons inner item items js left link links list"
+    " main outer page panel post posts primary right secondary section signup site slot text title top unit wp wrap"
+    " wrapper".split()
+)
+# Reader comments are often longer than the article.
+COMMENTS = {"comment", "comments", "disqus", "replies", "respond"}
 # Words that mark the element around an article.
 ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 # A new start tag ends an open element of these kinds.
@@ -60,22 +69,39 @@ LEAST_SHARE = 0.1
 
 @dataclass(slots=True)
 class Element:
-    """An open element: its tag, path, enclosing containers (innermost last) and whether its text is skipped."""
+    """An open element: its tag, path, enclosing containers (innermost last) and whether its text is skipped.
+
+    ``fences`` are the places of the elements around it that are skipped for
+    their names; ``hidden`` text is skipped whatever its length.
+    """
 
     tag: str
     path: str = ""
     containers: tuple[int, ...] = ()
     skipped: bool = False
     in_article: bool = False
+    fences: tuple[int, ...] = ()
+    hidden: bool = False
 
 
 @dataclass
 class Page:
-    """A page's text blocks with their containers, and the path and score of each container."""
+    """A page's text blocks with their containers, and the path and score of each container.
+
+    ``unlinked`` is the length of the text outside links, ``article`` of that
+    read inside an article, and ``fenced`` of that in each skipped element.
+    """
 
     blocks: list[tuple[str, tuple[int, ...]]] = field(default_factory=list)
     paths: list[str] = field(default_factory=list)
     scores: list[float] = field(default_factory=list)
+    unlinked: int = 0
+    article: int = 0
+    fenced: Counter[int] = field(default_factory=Counter)
+
+    def misnamed(self) -> frozenset[int]:
+        """The skipped elements that hold most of the page's text, unless an article of some length stands outside."""
+        return frozenset(at for at, n in self.fenced.items() if 2 * n > self.unlinked and n > 10 * self.article)
 
     def best(self) -> str | None:
         """The path of the container with the highest score; the outer one of equals."""
@@ -93,25 +119,31 @@ class Page:
 
 
 @lru_cache(maxsize=1 << 14)
-def _kind(tag: str, attributes: str) -> tuple[str, bool, bool, bool]:
-    """An element's name in paths, and whether it is furniture, a header, or holds an article."""
+def _kind(tag: str, attributes: str) -> tuple[str, bool, bool, bool, bool]:
+    """An element's name in paths, and whether it is furniture, a header, holds an article, or is always hidden."""
     names = [(n.lower(), a or b or c) for n, a, b, c in _ATTRIBUTE.findall(attributes)]
-    words = {w for _, value in names for w in re.split(r"[^a-z]+", value.lower())}
+    parts = [{w for w in re.split(r"[^a-z]+", name) if w} for _, value in names for name in value.lower().split()]
+    words = {w for name in parts for w in name}
+    marks = {w for name in parts if name <= FURNITURE | PLAIN_WORDS | {"header"} for w in name}
     classes = [re.sub(r"\d+", "#", c) for name, value in names if name == "class" for c in sorted(value.split())]
     whole_page = tag in ("html", "body", "main", "article")
     return (
         ".".join([tag, *classes]),
-        not whole_page and (tag in SKIPPED or bool(words & FURNITURE)),
-        not whole_page and (tag == "header" or "header" in words),
+        not whole_page and (tag in SKIPPED or bool(marks & FURNITURE)),
+        not whole_page and (tag == "header" or "header" in marks),
         tag in ("article", "main") or bool(words & ARTICLE_WORDS and not whole_page),
+        # Some sites put a form around the whole page.
+        not whole_page and (tag in SKIPPED - {"form"} or bool(marks & COMMENTS)),
     )
 
 
-def _element(tag: str, attributes: str, parent: Element, page: Page) -> Element:
-    name, furniture, header, holds_article = _kind(tag, attributes)
+def _element(tag: str, attributes: str, parent: Element, page: Page, at: int, misnamed: frozenset[int]) -> Element:
+    name, furniture, header, holds_article, hidden = _kind(tag, attributes)
     # A header inside the article holds its headline; any other is the page's.
-    skipped = parent.skipped or furniture or (header and not parent.in_article)
-    made = Element(tag, f"{parent.path}/{name}", parent.containers, skipped, parent.in_article or holds_article)
+    fenced = (furniture or (header and not parent.in_article)) and at not in misnamed
+    skipped, fences = parent.skipped or fenced, (*parent.fences, at) if fenced else parent.fences
+    in_article = parent.in_article or holds_article
+    made = Element(tag, f"{parent.path}/{name}", parent.containers, skipped, in_article, fences, parent.hidden or hidden)
     if tag in CONTAINERS and not skipped:
         page.paths.append(made.path)
         page.scores.append(0.0)
@@ -121,6 +153,13 @@ def _element(tag: str, attributes: str, parent: Element, page: Page) -> Element:
 
 def read_page(source: str) -> Page:
     """Cut a page into blocks of visible text, outside menus, forms, adverts and the like."""
+    page = _read(source, frozenset())
+    misnamed = page.misnamed()
+    return _read(source, misnamed) if misnamed else page
+
+
+def _read(source: str, misnamed: frozenset[int]) -> Page:
+    """Read a page, taking the elements that start at ``misnamed`` places for text in spite of their names."""
     page = Page([], [""], [0.0])
     root = Element("", containers=(0,))
     open_elements, pieces, linked, end = [root], [], 0, 0
@@ -140,10 +179,19 @@ def read_page(source: str) -> Page:
 
     def add(text: str) -> None:
         nonlocal linked
-        if text and not open_elements[-1].skipped:
+        around = open_elements[-1]
+        if not text or around.hidden:
+            return
+        in_link = any(e.tag == "a" for e in open_elements[-3:])
+        if not around.skipped:
             pieces.append(html.unescape(text))
-            if any(e.tag == "a" for e in open_elements[-3:]):
-                linked += len(text)
+            linked += len(text) * in_link
+        if not in_link:
+            length = len(text.strip())
+            page.unlinked += length
+            page.article += length * (around.in_article and not around.skipped)
+            for at in around.fences:
+                page.fenced[at] += length
 
     for markup in _MARKUP.finditer(source):
         add(source[end : markup.start()])
@@ -160,8 +208,13 @@ def read_page(source: str) -> Page:
             elif tag not in VOID and not markup["attributes"].endswith("/"):
                 parent, attributes = open_elements[-1], markup["attributes"]
                 marked = _ATTRIBUTE.search(attributes) if attributes else None
-                skipped = parent.skipped or bool(marked and _kind(tag, attributes)[1])
-                open_elements.append(Element(tag, parent.path, parent.containers, skipped, parent.in_article))
+                furniture = bool(marked and _kind(tag, attributes)[1])
+                open_elements.append(
+                    Element(
+                        tag, parent.path, parent.containers, parent.skipped or furniture, parent.in_article,
+                        parent.fences, parent.hidden or furniture,
+                    )
+                )
         else:
             close_block()
             while open_elements[-1].tag in INLINE:  # inline elements left open end with their block
@@ -173,7 +226,8 @@ def read_page(source: str) -> Page:
             elif tag not in VOID:
                 if open_elements[-1].tag == "p" or open_elements[-1].tag in CLOSES.get(tag, ()):
                     open_elements.pop()
-                open_elements.append(_element(tag, markup["attributes"] or "", open_elements[-1], page))
+                attributes = markup["attributes"] or ""
+                open_elements.append(_element(tag, attributes, open_elements[-1], page, markup.start(), misnamed))
     add(source[end:])
     close_block()
     return page

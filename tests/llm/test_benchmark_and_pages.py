@@ -51,6 +51,14 @@ PAGE = """<html><head><title>t</title></head><body><header><p>Site name</p></hea
 <div class="ad">Buy this</div></div><div class="comments"><p>{comment}</p></div><footer>End</footer><script>"</p>"</script>"""
 
 
+def test_names_that_only_mention_furniture_hide_no_article():
+    for name in ("page has-sidebar", "no-comments", "elementor-widget", "sidebar-right", "has-header"):
+        page = pages.read_page(f'<body><div class="{name}"><p>{OTHER}</p><div class="comment-list">Nice</div></div><p>End</p>')
+        assert OTHER in page.text(()) and "Nice" not in page.text(()), name
+    long_comments = f'<body><div><p>Short article</p></div><div class="comments"><p>{OTHER}</p></div>'
+    assert pages.read_page(long_comments).text(()) == "Short article"
+
+
 def test_main_text_follows_the_hosts_common_path(spark):
     rows = [(i, "http://host.example/a", PAGE.format(n=i, more=" with much more text" * 3, comment="Nice"), "x") for i in range(9)]
     # Here another container is longer than the article, but the host's other pages show where articles stand.
