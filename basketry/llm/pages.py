@@ -1,8 +1,9 @@
 """Main text of web pages, found by the containers that a host's pages agree on.
 
 Pages of one host share templates, so the place of the article is the same on
-most of them.  Every page scores its own containers by the text they hold and
-votes for the best one's path of tags and classes, with digits generalised.
+most of them.  Every page scores its own containers by the text they hold,
+takes the best one with the headline and introduction around it, and votes for
+that place's path of tags and classes, with digits generalised.
 The votes are counted per host, and each page is then read again along the
 winning paths.  A page on which none of them exists uses its own best.
 """
@@ -88,6 +89,9 @@ class Element:
 class Page:
     """A page's text blocks with their containers, and the path and score of each container.
 
+    Containers also have their ``chains`` (those around them and themselves),
+    the ``held`` length of their unlinked text, and whether they are ``marked``
+    as an article or stand in one.
     ``unlinked`` is the length of the text outside links, ``article`` of that
     read inside an article, and ``fenced`` of that in each skipped element.
     """
@@ -95,6 +99,9 @@ class Page:
     blocks: list[tuple[str, tuple[int, ...]]] = field(default_factory=list)
     paths: list[str] = field(default_factory=list)
     scores: list[float] = field(default_factory=list)
+    chains: list[tuple[int, ...]] = field(default_factory=lambda: [(0,)])
+    held: list[int] = field(default_factory=lambda: [0])
+    marked: list[bool] = field(default_factory=lambda: [False])
     unlinked: int = 0
     article: int = 0
     fenced: Counter[int] = field(default_factory=Counter)
@@ -104,10 +111,27 @@ class Page:
         return frozenset(at for at, n in self.fenced.items() if 2 * n > self.unlinked and n > 10 * self.article)
 
     def best(self) -> str | None:
-        """The path of the container with the highest score; the outer one of equals."""
+        """The path of the container with the highest score, the outer one of equals, or of one around it.
+
+        Inside an article that is the outermost one with more text, up to the
+        article element; elsewhere the nearest one with more text below the body.
+        """
         if not self.scores or max(self.scores) <= 0:
             return None
-        return self.paths[self.scores.index(max(self.scores))]
+        best = reached = self.scores.index(max(self.scores))
+        in_article = self.marked[best]
+        for outer in reversed(self.chains[best][:-1]):
+            if self._tag(reached) == "article" or self._tag(outer) in ("", "body") or in_article > self.marked[outer]:
+                break
+            reached = outer
+            if self.held[outer] > self.held[best]:
+                best = outer
+                if not in_article:
+                    break
+        return self.paths[best]
+
+    def _tag(self, container: int) -> str:
+        return self.paths[container].rpartition("/")[2].partition(".")[0]
 
     def text(self, paths: Sequence[str]) -> str:
         """The blocks inside the containers of the first of ``paths`` that holds text here, or of the page's best."""
@@ -148,6 +172,9 @@ def _element(tag: str, attributes: str, parent: Element, page: Page, at: int, mi
         page.paths.append(made.path)
         page.scores.append(0.0)
         made.containers = (*parent.containers, len(page.paths) - 1)
+        page.chains.append(made.containers)
+        page.held.append(0)
+        page.marked.append(in_article)
     return made
 
 
@@ -172,6 +199,8 @@ def _read(source: str, misnamed: frozenset[int]) -> Page:
             # Half a block's worth goes to the next container out, so that an article in several parts beats each.
             worth = max(0, len(text) - 2 * linked)
             page.scores[containers[-1]] += worth
+            for container in containers:
+                page.held[container] += worth
             if len(containers) > 1:
                 page.scores[containers[-2]] += worth / 2
         pieces.clear()

@@ -59,6 +59,15 @@ def test_names_that_only_mention_furniture_hide_no_article():
     assert pages.read_page(long_comments).text(()) == "Short article"
 
 
+def test_headline_and_introduction_around_the_body_are_kept():
+    parts = f'<h1>Headline</h1><div class="intro">Introduction</div><div class="body"><p>{OTHER}</p></div>'
+    for start, end in (("<article>", "</article>"), ('<div class="page">', "</div>"), ("<main><div>", "</div></main>")):
+        page = pages.read_page(f"<body>{start}{parts}{end}<p>Imprint</p></body>")
+        assert page.text([page.best()]) == f"Headline Introduction {OTHER}"
+    beside = pages.read_page(f"<main><article><div><p>{OTHER}</p></div></article><div>Another story</div></main>")
+    assert beside.text([beside.best()]) == OTHER
+
+
 def test_main_text_follows_the_hosts_common_path(spark):
     rows = [(i, "http://host.example/a", PAGE.format(n=i, more=" with much more text" * 3, comment="Nice"), "x") for i in range(9)]
     # Here another container is longer than the article, but the host's other pages show where articles stand.
