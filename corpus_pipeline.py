@@ -15,9 +15,8 @@ from basketry.llm.texts import ROW_KEY, read_table, stored, with_row_key
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents whose toxicity score is below the threshold, and give each row the key that later stages drop by."""
-    lexicon = toxicity_lexicon(docs, read_table(spark, folder, "labels"))
-    return toxicity.drop_toxic(with_row_key(docs.drop(ROW_KEY)), lexicon, LEAST_SCORE)
+    """Keep documents whose toxicity score is below the threshold."""
+    return toxicity.drop_toxic(docs, toxicity_lexicon(docs, read_table(spark, folder, "labels")), LEAST_SCORE)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,7 +50,8 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """The token ids of every document that all stages keep."""
-    docs = read_table(spark, folder, "documents")
+    # The first stage's result stores the keys by which later stages drop rows.
+    docs = with_row_key(read_table(spark, folder, "documents").drop(ROW_KEY))
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, folder), f"corpus_{name}")
     return docs
