@@ -21,8 +21,10 @@ from basketry.llm import (
     decontaminate,
     exact_dedup,
     language,
+    lexical_search,
     pages,
     quality,
+    sentence_pieces,
     simhash,
     token_counts,
     toxicity,
@@ -112,3 +114,13 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near-duplicates."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"), width=3, max_distance=3)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by the terms they share."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), limit=10)
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text they decode to."""
+    return sentence_pieces.encoding_digests(read_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
