@@ -8,7 +8,7 @@ that states the same result; the tests run both and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators.facts import OrderModel
 from basketry.sources.feeds import read_feeds
@@ -19,6 +19,11 @@ def load_model(spark: SparkSession, folder: str) -> OrderModel:
     return OrderModel(read_feeds(spark, folder))
 
 
+def read_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table stored as ``<folder>/<table>.parquet``, under its own schema."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
+
+
 def sql_decimal(c: str) -> str:
     """SQL for the lenient text-to-double rule."""
     return (

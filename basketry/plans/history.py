@@ -9,17 +9,13 @@ from pyspark.sql import functions as F
 
 from basketry.operators import history
 from basketry.operators.joins import unmatched
-from basketry.plans.common import load_model, sql_day, sql_decimal, sql_label, sql_whole, with_feeds
+from basketry.plans.common import load_model, read_stored, sql_day, sql_decimal, sql_label, sql_whole, with_feeds
 from basketry.sources.storage import run_folder
 
 
-def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
-
-
 def revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
     """Each order month's orders and revenue as they were known at the end of every later month."""
-    return history.revenue_as_known(_read(spark, folder, "order_arrival_feed"))
+    return history.revenue_as_known(read_stored(spark, folder, "order_arrival_feed"))
 
 
 DATED_ARRIVALS_SQL = f"""
@@ -47,7 +43,7 @@ def revenue_by_tier_at_purchase(spark: SparkSession, folder: str) -> DataFrame:
     The tier history is written first, one row per customer and period, and
     the report reads it back.
     """
-    periods = history.tier_history(_read(spark, folder, "customer_change_feed"))
+    periods = history.tier_history(read_stored(spark, folder, "customer_change_feed"))
     path = f"{run_folder(spark, 'revenue_by_tier_at_purchase')}/tier_history"
     periods.write.parquet(path)
     stored = spark.read.schema(periods.schema).parquet(path)
@@ -77,7 +73,7 @@ def refund_line_audit(spark: SparkSession, folder: str) -> DataFrame:
 
     Claim lines that name no known order line are written to a table of their own.
     """
-    claims = history.typed_claim_lines(_read(spark, folder, "return_line_feed"))
+    claims = history.typed_claim_lines(read_stored(spark, folder, "return_line_feed"))
     items = load_model(spark, folder).typed_items
     unmatched(claims, items, "item_id").write.parquet(f"{run_folder(spark, 'refund_line_audit')}/unknown_lines")
     return history.refund_line_audit(claims, items)
@@ -140,7 +136,7 @@ def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
     """Store orders, customers and their changes as tables, then erase deleted customers from them."""
     root = run_folder(spark, "customer_erasure")
     for table in (CHANGES, CUSTOMER_RECORDS, CUSTOMER_ORDERS):
-        _read(spark, folder, table).write.parquet(f"{root}/{table}")
+        read_stored(spark, folder, table).write.parquet(f"{root}/{table}")
     return erase_customers(spark, root)
 
 
