@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from basketry.functions import email_key, money_sum, net_amount
 from basketry.operators.components import connected_components
-from basketry.operators.ranking import rank_within
+from basketry.operators.joins import null_safe_join
+from basketry.operators.ranking import value_ranks
 
 
 def order_summary(orders: DataFrame) -> DataFrame:
@@ -141,9 +142,13 @@ def rfm_scores(orders: DataFrame, reference_date: dt.date = dt.date(2025, 1, 1))
         "frequency",
         "monetary",
     ).checkpoint()  # three ranks and their joins read it
-    scored = rank_within(scored, "recency_days", descending=True, name="_r", group_size="_n")
-    scored = rank_within(scored, "frequency", descending=False, name="_f")
-    scored = rank_within(scored, "monetary", descending=False, nulls_first=True, name="_m")
+    ranks = {
+        "recency_days": value_ranks(scored, "recency_days", descending=True, name="_r", group_size="_n"),
+        "frequency": value_ranks(scored, "frequency", descending=False, name="_f"),
+        "monetary": value_ranks(scored, "monetary", descending=False, nulls_first=True, name="_m"),
+    }
+    for value, ranked in ranks.items():
+        scored = null_safe_join(scored, ranked, [value])
 
     def score(rank: str) -> F.Column:
         return (F.floor(F.lit(5) * (F.col(rank) - 1) / F.col("_n")) + 1).cast("int")

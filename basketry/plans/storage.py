@@ -13,6 +13,7 @@ from basketry.sources.feeds import CUSTOMERS, ITEMS, ORDERS, RETURNS, FeedSpec,
 from basketry.sources.storage import (
     read_parquet_like,
     run_folder,
+    line_options,
     scan_csv,
     write_csv,
     write_partitioned_parquet,
@@ -126,7 +127,8 @@ def ingest_csv_feeds(spark: SparkSession, csv_root: str, reject_root: str) -> Da
     specs: tuple[FeedSpec, ...] = (ORDERS, CUSTOMERS, ITEMS, RETURNS)
     parts = []
     for spec in specs:
-        raw = scan_csv(spark, f"{csv_root}/{spec.table}", spec.raw_schema)
+        source = f"{csv_root}/{spec.table}"
+        raw = scan_csv(spark, source, spec.raw_schema, line_options(spark, source))
         typed_rows = conform.typed(raw, spec)
         marks = raw.select(F.lit(1).alias("_read"), F.lit(0).alias("_rejected"))
         if spec.reject_if_null:

@@ -60,11 +60,21 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType, options: Mappin
 
     ``options`` are Spark's CSV reader options, such as ``sep`` and ``quote``.
     Values may hold line breaks, so each file is read by one task; with
-    ``multiLine`` set to false, large files are split.
+    ``multiLine`` set to false, large files are split (see :func:`line_options`).
     """
     return spark.read.schema(schema).options(**_dialect(CSV_READ_OPTIONS, options or {})).csv(path)
 
 
+def line_options(spark: SparkSession, path: str) -> dict[str, str]:
+    """Reader options for the CSV files at ``path``: with ``multiLine`` only if a value holds a line break.
+
+    Then some line has an odd number of quotes.  Files without such a line
+    can be split over tasks, which one more pass over them is well worth.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return {"multiLine": str(not spark.read.text(path).where(quotes % 2 == 1).isEmpty()).lower()}
+
+
 def write_csv(df: DataFrame, path: str, options: Mapping[str, str] | None = None) -> None:
     """Replace ``path`` with CSV files of ``df``, each with a header row.
 

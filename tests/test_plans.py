@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -65,3 +66,23 @@ def test_scans_are_not_dealt_out_again(spark, small_dir):
 def test_top_k_per_group_limits_before_the_shuffle(spark, small_dir):
     text = plan_text(analytics.top_products_by_category(spark, small_dir))
     assert "WindowGroupLimit" in text
+
+
+@pytest.mark.parametrize(
+    "module,name,scans",
+    [
+        (line_grain, "spend_rank_by_country", {"order_feed": 1, "customer_feed": 1, "order_item_feed": 1}),
+        (order_grain, "spend_rank_by_country_order_grain", {"order_feed": 1, "customer_feed": 1}),
+        (order_grain, "rolling_order_count_order_grain", {"order_feed": 1}),
+        (analytics, "rfm_scores", {"order_feed": 1}),
+    ],
+)
+def test_each_feed_is_read_once(spark, small_dir, monkeypatch, module, name, scans):
+    # A query reads a feed in the plans that it stores on the way, or in its final plan.
+    plans, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self: plans.append(plan_text(self)) or checkpoint(self))
+    plans.append(plan_text(getattr(module, name)(spark, small_dir)))
+    read = "\n".join(plans)
+    found = {feed: len(re.findall(rf"Location: .*/{feed}\.parquet", read)) for feed in ("order_feed", "customer_feed", "order_item_feed")}
+    assert {feed: n for feed, n in found.items() if n} == scans
