@@ -10,7 +10,6 @@ languages; a text's language is the one with the most expected words.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ GROUPS, TABLE_BITS = (2, 3, 4), 15
 UNDETERMINED = "und"
 # Steps of forward-backward between two rescalings; the numbers stay within range for longer.
 RESCALED = 8
-_LETTER = re.compile(r"[^\W\d_]")
 _MIX = np.uint32(0x9E3779B1)
 
 
@@ -51,10 +49,12 @@ def words_of(texts: pa.Array) -> Words:
     coded = words.dictionary_encode()
     padded = pc.binary_join_element_wise(" ", coded.dictionary, " ", "").cast(pa.large_string())
     offsets = np.frombuffer(padded.buffers()[1], np.int64)[: len(padded) + 1]
-    group, table = np.frombuffer(padded.buffers()[2] or b"", np.uint8).astype(np.uint32), []
+    group, table = np.frombuffer(padded.buffers()[2] or b"", np.uint8)[: offsets[-1]].astype(np.uint32), []
     hashed, first = group * _MIX, offsets[:-1]
+    # Behind a word's end there are only spaces, so a word's features do not depend on its neighbours.
+    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(group))
     for n in range(2, max(GROUPS) + 1):
-        following = np.append(group[n - 1 :], np.full(n - 1, 32, np.uint32))[: len(group)]
+        following = np.where(left >= n, np.roll(group, 1 - n), np.uint32(32))
         hashed = (hashed ^ following) * _MIX
         if n in GROUPS:
             table.append((hashed >> np.uint32(32 - TABLE_BITS)) + np.uint32(len(table) << TABLE_BITS))
@@ -80,10 +80,10 @@ class LanguageField:
             by_byte += self.weights[column]
         return np.add.reduceat(by_byte, words.first, axis=0) + self.weights[words.lexicon]
 
-    def posteriors(self, emissions: np.ndarray, words: Words) -> np.ndarray:
-        """The probability of each language for every word, by forward-backward over each whole text.
+    def forward_backward(self, emissions: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every word and language: its own factor, and what the words up to it and those after it say.
 
-        Texts advance together, one word at a time, the longest first.
+        The latter two are right up to a factor per word.  Texts advance together, one word at a time, the longest first.
         ``emissions`` are those of the distinct words.
         """
         lengths = np.diff(words.starts)
@@ -92,7 +92,7 @@ class LanguageField:
         distinct = np.exp(emissions - emissions.max(axis=1, keepdims=True), dtype=np.float64) + 1e-12
         factor = distinct[words.codes]
         move = np.exp(self.transitions - self.transitions.max(), dtype=np.float64)
-        forward = np.empty_like(factor)
+        forward, backward = np.empty_like(factor), np.empty_like(factor)
         active = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), side="left").tolist()
         state = np.ones((len(begin), len(move)))
         for t, n in enumerate(active):
@@ -105,11 +105,25 @@ class LanguageField:
         for t in range(len(active) - 1, -1, -1):
             at = begin[: active[t]] + t
             later = after[: active[t]]
-            forward[at] *= later
+            backward[at] = later
             later[:] = (factor[at] * later) @ move.T
             if t % RESCALED == 0:
                 later /= later.sum(axis=1, keepdims=True)
-        return forward / forward.sum(axis=1, keepdims=True)
+        return factor, forward, backward
+
+    def posteriors(self, emissions: np.ndarray, words: Words) -> np.ndarray:
+        """The probability of each language for every word, given its whole text."""
+        _, forward, backward = self.forward_backward(emissions, words)
+        both = forward * backward
+        return both / both.sum(axis=1, keepdims=True)
+
+    def expected_moves(self, emissions: np.ndarray, words: Words) -> np.ndarray:
+        """How often each language is expected to follow each other one, over all neighbouring words of a text."""
+        factor, forward, backward = self.forward_backward(emissions, words)
+        inner = np.setdiff1d(np.arange(len(words.codes) - 1), words.starts[1:] - 1)
+        move = np.exp(self.transitions - self.transitions.max(), dtype=np.float64)
+        joint = forward[inner][:, :, None] * move * (factor * backward)[inner + 1][:, None]
+        return (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
 
     def classify(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
         """Each text's language and the expected share of its words in that language."""
@@ -119,7 +133,7 @@ class LanguageField:
         expected = np.column_stack([np.bincount(owner, p, len(texts)) for p in found.T])
         best = expected.argmax(axis=1)
         share = expected.max(axis=1) / np.maximum(np.diff(words.starts), 1)
-        lettered = [bool(_LETTER.search(t)) for t in texts.to_pylist()]
+        lettered = [any(map(str.isalpha, t)) for t in texts.to_pylist()]
         names = [self.languages[b] if ok else UNDETERMINED for b, ok in zip(best, lettered, strict=True)]
         return names, np.where(lettered, share.clip(0, 1), 0.0)
 
@@ -149,13 +163,8 @@ def fit(sample: Sequence[tuple[str, str]], passes: int = 6, stretch: int = 12) -
             truth = np.concatenate([np.full(len(p), y) for p, y in chosen])
             emissions = field.emissions(words)
             slope = field.posteriors(emissions, words)
-            scores = emissions[words.codes]
-            # Expected moves, from each word's posterior and the next word's given it, against those made.
+            moves = field.expected_moves(emissions, words)
             inner = np.setdiff1d(np.arange(len(truth) - 1), words.starts[1:] - 1)
-            chance = np.exp(scores[inner + 1] - scores[inner + 1].max(axis=1, keepdims=True))
-            joint = slope[inner][:, :, None] * np.exp(field.transitions)[None] * (slope[inner + 1] / np.maximum(chance, 1e-6))[:, None] * chance[:, None]
-            joint /= np.maximum(joint.sum(axis=(1, 2), keepdims=True), 1e-12)
-            moves = joint.sum(axis=0)
             np.subtract.at(moves, (truth[inner], truth[inner + 1]), 1)
             moves = moves / len(truth) + 1e-4 * field.transitions
             squares_move += moves**2
@@ -178,7 +187,9 @@ def fit(sample: Sequence[tuple[str, str]], passes: int = 6, stretch: int = 12) -
 def languages(docs: DataFrame, field: LanguageField) -> DataFrame:
     """doc_id, lang_pred and score (the expected share of words in that language) for every row.
 
-    A text that is NULL or has no letter is ``und`` with score 0.
+    A text that is NULL or has no letter is ``und`` with score 0.  Texts of
+    any length are read whole, and a text scores the same in any company.
+    Repeated rows each get their row; an empty table gives an empty result.
     """
 
     def start():

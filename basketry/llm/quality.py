@@ -105,9 +105,15 @@ def _probability(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit(sample: Sequence[tuple[str, int, Sequence[float]]], passes: int = 12, batch: int = 128) -> FactorisationMachine:
-    """Learn from (text, 1 if good else 0, metadata) rows by mini-batch AdaGrad; unknown metadata is None."""
-    size = (1 << WORD_BITS) + LEVELS * (len(KINDS) + 4 + (len(sample[0][2]) if sample else 0))
+def fit(
+    sample: Sequence[tuple[str, int, Sequence[float]]], metadata: int = 0, passes: int = 12, batch: int = 128
+) -> FactorisationMachine:
+    """Learn from (text, 1 if good else 0, numbers) rows by mini-batch AdaGrad.
+
+    Every row, and every text scored later, has ``metadata`` numbers; unknown
+    ones are None.  Without any row all texts are as likely good as not.
+    """
+    size = (1 << WORD_BITS) + LEVELS * (len(KINDS) + 4 + metadata)
     rng = np.random.default_rng(7)
     share = (sum(y for _, y, _ in sample) + 1) / (len(sample) + 2)
     machine = FactorisationMachine(
@@ -144,7 +150,9 @@ def quality(docs: DataFrame, machine: FactorisationMachine, metadata: Sequence[s
     """doc_id and the probability that the text is good, for every row.
 
     ``metadata`` names the numeric columns the machine was fitted with; NULL
-    in them is a value of its own.  NULL texts count as empty.
+    in them is a value of its own.  NULL texts count as empty, and texts of
+    any length are read whole.  Repeated rows each get their row; an empty
+    table gives an empty result.
     """
     known = F.array(*(F.col(c).cast("double") for c in metadata)).cast("array<double>")
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), known.alias("metadata"))

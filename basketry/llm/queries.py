@@ -53,7 +53,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), fold("doc_id", 4) == 2
     labels = read_table(spark, folder, "labels").where(~held_out)
     sample = labelled_sample(docs, labels, "quality", QUALITY_SAMPLE, ("n_chars",))
-    machine = quality.fit([(text, int(good), (size,)) for text, good, size in sample])
+    machine = quality.fit([(text, int(good), (size,)) for text, good, size in sample], metadata=1)
     scored = _with_fold(quality.quality(docs, machine, ["n_chars"]), held_out)
     return scored.withColumn("predicted", (F.col("score") >= LEAST_SCORE).cast("int"))
 

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,19 +66,50 @@ def test_pair_sum_identity():
 def test_forward_backward_equals_summing_over_all_labellings():
     from itertools import product
 
-    import pyarrow as pa
-
     rng = np.random.default_rng(2)
     field = language.LanguageField(["a", "b"], np.zeros((1, 2)), rng.normal(size=(2, 2)))
     words = language.words_of(pa.array(["p q r p", "", "q"]))
     scores = rng.normal(size=(3, 2))
     found = field.posteriors(scores, words)
-    expected = np.zeros((4, 2))
+    expected, moves = np.zeros((4, 2)), np.zeros((2, 2))
     for path in product(range(2), repeat=4):
         total = sum(scores[words.codes[i], k] for i, k in enumerate(path))
         total += sum(field.transitions[a, b] for a, b in zip(path, path[1:], strict=False))
         expected[np.arange(4), path] += math.exp(total)
+        moves = moves + math.exp(total) * np.array([[sum(m == (a, b) for m in zip(path, path[1:], strict=False)) for b in (0, 1)] for a in (0, 1)])
     assert np.allclose(found[:4], expected / expected.sum(axis=1, keepdims=True), atol=1e-6)
+    assert np.allclose(field.expected_moves(scores, words), moves / expected[0].sum(), atol=1e-6)
+
+
+def test_a_text_has_one_language_score_in_any_company():
+    field = language.fit([("the cat and the dog sat", "en"), ("le chat et le chien sont la", "fr")] * 5)
+    texts = ["le dog", "the chat et", "x", "", "½ ²", "dog " * 40_000]
+    together = field.classify(pa.array(texts))
+    alone = [field.classify(pa.array([t])) for t in texts]
+    assert together[0] == [names[0] for names, _ in alone]
+    assert np.allclose(together[1], [share[0] for _, share in alone], rtol=1e-12)
+    assert together[0][3:5] == ["und", "und"]
+
+
+def test_quality_of_every_document_without_labels(spark, small_dir, tmp_path):
+    for table in ("documents", "labels"):
+        rows = read_table(spark, small_dir, table)
+        (rows.where("false") if table == "labels" else rows).write.parquet(f"{tmp_path}/{table}.parquet")
+    scored = queries.document_quality(spark, str(tmp_path)).collect()
+    assert len(scored) == read_table(spark, small_dir, "documents").count()
+    assert all(0 <= r.score <= 1 for r in scored)
+
+
+def test_scores_of_empty_tables_and_long_texts(spark):
+    docs = spark.createDataFrame([(1, "word " * 200_000, 5), (2, "", None)], "doc_id long, text string, n_chars long")
+    machine = quality.fit([("good text here", 1, (5,)), ("BAD!!!", 0, (None,))], metadata=1)
+    for scored in (
+        quality.quality(docs, machine, ["n_chars"]),
+        toxicity.toxicity(docs, toxicity.fit_lexicon([("bad", 1), ("good", 0)])),
+        language.languages(docs, language.fit([("a b", "en")])),
+    ):
+        assert scored.count() == 2
+    assert quality.quality(docs.where("false"), machine, ["n_chars"]).count() == 0
 
 
 def test_class_model_counts_and_gain(spark, folder):
