@@ -1,25 +1,31 @@
 """Language-model scores from word classes found by exchange clustering.
 
-The probability of a word is that of its class after the class before it,
-times that of the word within its class.  The most frequent words are put
-into classes by exchange: each in turn moves to the class where the text's
-class pairs become most predictable, until none moves; classes that tell
-nothing apart are merged.  The class "before" a word is that of the last
-frequent word, so every text can be read with a small table.  All other
-words join a class of rarer words by the class they most often follow.
-
-Counts cover all training texts.  They are gathered slice by slice: a slice
-of texts has a dictionary of its words, and the dictionaries, not the texts,
-are what is grouped, joined with the counts and sent back.
+The probability of a word is that of its class after the class of the word
+directly before it, times that of the word within its class.  Every training
+word takes part in the clustering.  The most frequent words are exchanged one
+at a time first: each moves to the class where the text's class pairs become
+most predictable.  All words are then exchanged at once, several times over:
+every slice of texts moves its words to the classes that fit the classes
+before and after them best, and slices vote on each word by how often they
+have it.  The number of classes grows with the vocabulary.
+
+A word's class is looked up by its hash in a table of fixed size, one byte per
+entry, which is all that tasks need for the clustering.  In a very large
+vocabulary, rare words share entries and so are placed together.
+
+Counts cover all training texts and every word has its own.  They are gathered
+slice by slice: a slice of texts has a dictionary of its words, and the
+dictionaries, not the texts, are grouped, joined with the counts and sent back.
 """
 
 from __future__ import annotations
 
-import uuid
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -27,11 +33,17 @@ from pyspark.sql import functions as F
 
 from basketry.llm.texts import slices, split_words, stored
 
-END = ""  # Stands for the end of a text; no word is empty.
-# Words that exchange clustering places, and the classes it starts with.
-FREQUENT_WORDS, CLASSES = 800, 12
-# Classes are merged while that loses less than this share of what class pairs tell.
-TOLERATED_LOSS = 0.02
+END = ""  # Stands for the end of a text; no word is empty. It is a class of its own, number 0.
+# Words that are exchanged one at a time, and whose counts every task knows.
+FREQUENT_WORDS = 800
+# Times that all words are exchanged at once, and bytes of text in which they are moved together.
+SWEEPS, SWEEP_BYTES = 2, 4 << 20
+# The class table has this many bits' worth of entries; words not placed yet are of no class.
+TABLE_BITS, UNPLACED = 24, 255
+# One word in this many is counted to estimate the vocabulary.
+SAMPLED = 1024
+# Members that every class is credited with when words choose, with the average neighbours.
+PRIOR_MEMBERS = 100
 # How far class transitions lean on the classes' overall shares.
 SMOOTHING = 0.05
 
@@ -54,13 +66,18 @@ def tokens_of(texts: pa.Array) -> Tokens:
     return Tokens(words, codes, np.repeat(np.arange(len(texts)), np.diff(starts) + 1))
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False).astype(np.uint64)
+
+
 def _places(words: pa.Array, frequent: pa.Array) -> np.ndarray:
     """Each word's place among the frequent ones, -1 for others."""
     return pc.fill_null(pc.index_in(words, frequent), -1).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def frequent_words(training: DataFrame, limit: int = FREQUENT_WORDS) -> list[str]:
-    """The end mark and the ``limit`` most frequent words.
+def frequent_words(training: DataFrame, limit: int = FREQUENT_WORDS) -> tuple[list[str], int]:
+    """The end mark and the ``limit`` most frequent words, and about how many distinct words there are.
 
     Slices report words that make up 1 in 20,000 of their tokens; a word with
     that share overall reaches it in some slice.
@@ -70,46 +87,52 @@ def frequent_words(training: DataFrame, limit: int = FREQUENT_WORDS) -> list[str
         for batch in batches:
             for part in slices(batch):
                 tokens = tokens_of(part.column("text"))
-                counts = np.bincount(tokens.codes[tokens.codes < len(tokens.words) - 1], minlength=len(tokens.words))
-                often = np.flatnonzero(counts > len(tokens.codes) / 20_000)
-                yield pa.RecordBatch.from_arrays([tokens.words.take(pa.array(often)), pa.array(counts[often])], ["word", "n"])
+                counts = np.bincount(tokens.codes, minlength=len(tokens.words))[:-1]
+                sampled = word_hashes(tokens.words)[:-1] % SAMPLED == 0
+                told = np.flatnonzero((counts > len(tokens.codes) / 20_000) | sampled)
+                columns = [tokens.words.take(pa.array(told)), pa.array(counts[told]), pa.array(sampled[told])]
+                yield pa.RecordBatch.from_arrays(columns, ["word", "n", "sampled"])
 
-    counted = training.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [END, *(r.word for r in counted.orderBy(F.desc("n"), "word").limit(limit).collect())]
+    found = training.select("text").mapInArrow(run, "word string, n long, sampled boolean")
+    counted = stored(found.groupBy("word").agg(F.sum("n").alias("n"), F.max("sampled").alias("sampled")), "class_model")
+    often = [r.word for r in counted.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    return [END, *often], max(SAMPLED * counted.where("sampled").count(), len(often))
 
 
-def frequent_pairs(training: DataFrame, frequent: list[str]) -> np.ndarray:
-    """How often each frequent word follows each other one, when all other words are left out."""
-    size = len(frequent)
+def _summed(training: DataFrame, size: int, cells) -> np.ndarray:
+    """How often ``cells`` gives each number below the square of ``size``, over all slices, as a square table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, known = np.zeros(size * size, np.int64), pa.array(frequent)
+        pairs = np.zeros(size * size, np.int64)
         for batch in batches:
             for part in slices(batch):
-                tokens = tokens_of(part.column("text"))
-                places = _places(tokens.words, known)[tokens.codes]
-                places = places[places >= 0]
-                pairs += np.bincount(np.append(0, places[:-1]) * size + places, minlength=size * size)[: size * size]
+                pairs += np.bincount(cells(tokens_of(part.column("text"))), minlength=size * size)
         there = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(pairs[there])], ["pair", "n"])
 
     counted = training.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    found = counted.toPandas()  # at most the square of the number of frequent words
+    found = counted.toPandas()  # one row per cell of the table
     pairs = np.zeros(size * size, np.int64)
     pairs[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
     return pairs.reshape(size, size)
 
 
-def _xlogx(x: np.ndarray) -> np.ndarray:
-    return x * np.log(np.maximum(x, 1))
+def frequent_pairs(training: DataFrame, frequent: list[str]) -> np.ndarray:
+    """How often each frequent word directly follows each other one; the last row and column stand for all other words."""
+    known, size = pa.array(frequent), len(frequent) + 1
 
+    def cells(tokens: Tokens) -> np.ndarray:
+        place = _places(tokens.words, known)[tokens.codes] % size  # -1 becomes the last place
+        return np.append(0, place[:-1]) * size + place
 
-def _told(pairs: np.ndarray) -> float:
-    """What class pairs tell: their mutual information times their number, up to a constant."""
-    return float(_xlogx(pairs).sum() - _xlogx(pairs.sum(0)).sum() - _xlogx(pairs.sum(1)).sum() + _xlogx(pairs.sum()))
+    return _summed(training, size, cells)
 
 
-def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 20) -> np.ndarray:
+def _xlogx(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 20) -> np.ndarray:
     """The class of each word, by moving words one at a time to the class where pairs tell most."""
     pairs = pairs.astype(float)
     of = np.arange(len(pairs)) % classes
@@ -138,108 +161,170 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 20
             between[best, best] += itself
         if not moved:
             break
-    return merge_classes(between, of)
-
-
-def merge_classes(between: np.ndarray, of: np.ndarray) -> np.ndarray:
-    """Merge the two classes whose merger loses least, while the total loss stays tolerable; number the rest anew."""
-    told = at_first = _told(between)
-    of = np.unique(of, return_inverse=True)[1] if len(np.unique(of)) < len(between) else of
-    between = between[np.ix_(kept := np.flatnonzero(between.sum(0) + between.sum(1) > 0), kept)]
-    while len(between) > 1:
-        best = None
-        for a in range(len(between)):
-            for b in range(a + 1, len(between)):
-                into = np.arange(len(between))
-                into[b] = a
-                into -= into > b
-                join = np.eye(len(between) - 1)[into]
-                merged = join.T @ between @ join
-                if best is None or _told(merged) > best[0]:
-                    best = _told(merged), merged, into
-        if at_first - best[0] > TOLERATED_LOSS * at_first:
-            break
-        told, between, into = best
-        of = into[of]
     return of
 
 
 @dataclass
-class FrequentTable:
-    """The frequent words with their classes and counts."""
+class ClassTable:
+    """The class of every word, by the first bits of its hash, and how often each class follows each."""
 
-    words: list[str]
     of: np.ndarray
-    counts: np.ndarray
+    pairs: np.ndarray
 
     @property
     def classes(self) -> int:
-        return int(self.of.max()) + 1
+        return len(self.pairs)
+
+    def classes_of(self, words: pa.Array) -> np.ndarray:
+        """The classes of a slice's words, whose last one is the end mark."""
+        kind = self.of[word_hashes(words) >> np.uint64(64 - TABLE_BITS)].astype(np.int64)
+        kind[-1] = 0
+        return kind
+
+    def counted(self, training: DataFrame) -> ClassTable:
+        """The same classes with their pairs counted in all training texts."""
 
-    def within(self) -> np.ndarray:
-        """log10 of each word's share of its class, with a half added to every count and for an unseen word."""
-        total = np.bincount(self.of, self.counts) + 0.5 * (np.bincount(self.of) + 1)
-        return np.log10((self.counts + 0.5) / total[self.of])
+        def cells(tokens: Tokens) -> np.ndarray:
+            kind = self.classes_of(tokens.words)[tokens.codes]
+            before = np.append(0, kind[:-1])
+            return (before * self.classes + kind)[(before != UNPLACED) & (kind != UNPLACED)]
 
+        return ClassTable(self.of, _summed(training, self.classes, cells))
 
-def _read_slices(docs: DataFrame, table: FrequentTable) -> DataFrame:
-    """Two kinds of rows per slice of texts: its documents, and its dictionary of other words.
 
-    A document has its number of tokens, the summed logs of its frequent
-    words, how often each class follows each (``moves``), and its ``others``:
-    code times classes plus the class before, for every other word.  A
-    dictionary row has a word, its code and how often it follows each class
-    in training texts.
+def best_classes(tokens: Tokens, table: ClassTable) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's best class, given the classes next to it, and how many neighbours of a class it has.
+
+    The end mark comes last and does not move; no other word joins its class.
+    """
+    size, words = table.classes, len(tokens.words)
+    kind = table.classes_of(tokens.words)[tokens.codes]
+    members = table.pairs.sum(axis=0)
+    # What a class's neighbours tell counts in full once it has many; a small class is near the average.
+    usual = PRIOR_MEMBERS * (members + 1) / (members + 1).sum()
+    gain, seen = np.zeros((words, size)), np.zeros(words)
+    for beside, pairs in ((np.append(0, kind[:-1]), table.pairs), (np.append(kind[1:], 0), table.pairs.T)):
+        fit = np.log((pairs + usual[:, None]) / (members + PRIOR_MEMBERS))
+        placed = beside != UNPLACED
+        near = np.bincount(tokens.codes[placed] * size + beside[placed], minlength=words * size).reshape(words, size)
+        gain += near @ fit
+        seen += near.sum(axis=1)
+    gain[:, 0] = -np.inf
+    return gain.argmax(axis=1), seen
+
+
+def exchange_all(training: DataFrame, table: ClassTable) -> ClassTable:
+    """Move all words at once to the classes that most of their occurrences fit best."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, SWEEP_BYTES):
+                tokens = tokens_of(part.column("text"))
+                kind, seen = best_classes(tokens, table)
+                moved = np.flatnonzero(seen[:-1])
+                entry = (word_hashes(tokens.words) >> np.uint64(64 - TABLE_BITS))[moved]
+                columns = [pa.array(x.astype(np.int32)) for x in (entry, kind[moved], seen[moved])]
+                yield pa.RecordBatch.from_arrays(columns, ["entry", "class", "n"])
+
+    votes = training.select("text").mapInArrow(run, "entry int, class int, n int").repartition("entry")
+    best = F.max_by("class", F.struct("n", "class")).cast("short").alias("class")
+    won = votes.groupBy("entry", "class").agg(F.sum("n").alias("n")).groupBy("entry").agg(best)
+    found = won.toPandas()  # at most one small row per entry of the table
+    of = table.of.copy()
+    of[found["entry"].to_numpy(np.int64)] = found["class"].to_numpy(np.uint8)
+    return ClassTable(of, table.pairs)
+
+
+@dataclass
+class ClassModel:
+    """The class table, and the frequent words (the end mark first) with their counts."""
+
+    table: ClassTable
+    frequent: list[str]
+    counts: np.ndarray
+
+    def transitions(self) -> np.ndarray:
+        """The chance of each class after each class."""
+        pairs = self.table.pairs
+        overall = (pairs.sum(axis=0) + 0.5) / (pairs.sum(axis=0) + 0.5).sum()
+        return (1 - SMOOTHING) * (pairs + overall) / (pairs.sum(axis=1, keepdims=True) + 1) + SMOOTHING * overall
+
+
+def fit(training: DataFrame) -> ClassModel:
+    """Put all words of the training texts into classes, about as many as the fourth root of their number."""
+    frequent, distinct = frequent_words(training)
+    pairs = frequent_pairs(training, frequent)
+    counts, pairs = pairs.sum(axis=0)[:-1], pairs[:-1, :-1]
+    classes = int(np.clip(round(distinct**0.25), 1, UNPLACED - 2))
+    # The end mark is a class of its own; the others are exchanged without it.
+    seeds = np.append(0, 1 + exchange_classes(pairs[1:, 1:], classes))
+    of = np.full(1 << TABLE_BITS, UNPLACED, np.uint8)
+    of[word_hashes(pa.array(frequent[1:], pa.string())) >> np.uint64(64 - TABLE_BITS)] = seeds[1:]
+    member = np.eye(classes + 1, dtype=np.int64)[seeds]
+    table = ClassTable(of, member.T @ pairs @ member)
+    for sweep in range(1, SWEEPS + 1):
+        table = exchange_all(training, table)
+        if sweep == SWEEPS:
+            table.of[table.of == UNPLACED] = 1  # also the class of words that no training text has
+        table = table.counted(training)
+    return ClassModel(table, frequent, counts)
+
+
+def _read_slices(docs: DataFrame, model: ClassModel) -> DataFrame:
+    """Two kinds of rows per slice of texts: its documents, and its dictionary of other than frequent words.
+
+    A document has its number of tokens and, for its frequent words, the
+    summed logs of their counts (``base``) and of the moves to their classes
+    (``steps``) and how many there are of each class (``held``).  ``others``
+    has the code times the number of classes plus the class before, for every
+    other word.  A dictionary row has a word's hash, its code and class, and
+    how often it stands in the slice's training texts.
     """
-    id_kind, classes = docs.schema["doc_id"].dataType.simpleString(), table.classes
+    id_kind, classes = docs.schema["doc_id"].dataType.simpleString(), model.table.classes
     schema = (
-        f"slice string, doc_id {id_kind}, held_out boolean, n_tokens long, within double, base double,"
-        " moves array<long>, others binary, word string, code int, follows array<long>"
+        f"slice long, doc_id {id_kind}, held_out boolean, n_tokens long, base double, steps double,"
+        " held array<int>, others binary, hash long, code int, class short, n int"
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, within, base = pa.array(table.words), table.within(), np.log10(table.counts + 0.5)
+        known, base, step = pa.array(model.frequent), np.log10(model.counts + 0.5), np.log10(model.transitions())
         for batch in batches:
             for part in slices(batch):
                 tokens, size = tokens_of(part.column("text")), part.num_rows
                 held_out = part.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
                 place = _places(tokens.words, known)[tokens.codes]
+                kinds = model.table.classes_of(tokens.words)
+                kind = kinds[tokens.codes]
+                before = np.append(0, kind[:-1])
+
                 often = place >= 0
-                # The last frequent word before each token; the slice starts as after an end.
-                last = np.maximum.accumulate(np.where(often, np.arange(len(place)), -1))
-                before = table.of[np.where(last >= 0, place[last], 0)]
-                before = np.append(table.of[0], before[:-1])
-
-                owner, word = tokens.owners[often], place[often]
-                moves = np.bincount(
-                    (owner * classes + before[often]) * classes + table.of[word], minlength=size * classes**2
-                ).reshape(size, -1)
-                rare = tokens.codes[~often]
-                codes, slot = np.unique(rare, return_inverse=True)
+                owner = tokens.owners[often]
+                held = np.bincount(owner * classes + kind[often], minlength=size * classes).astype(np.int32)
+                codes, slot = np.unique(tokens.codes[~often], return_inverse=True)
                 others = (slot * classes + before[~often]).astype(np.int32)
                 trains = ~held_out[tokens.owners[~often]]
-                follows = np.bincount(others[trains], minlength=len(codes) * classes).reshape(-1, classes)
                 ends = np.cumsum(np.bincount(tokens.owners[~often], minlength=size))[:-1]
 
-                name = uuid.uuid4().hex
-                yield pa.RecordBatch.from_pydict({
-                    "slice": [name] * size, "doc_id": part.column("doc_id"), "held_out": part.column("held_out"),
+                name, n = int(np.frombuffer(os.urandom(8), np.int64)[0]), len(codes)
+                texts = {
+                    "slice": np.full(size, name), "doc_id": part.column("doc_id"), "held_out": part.column("held_out"),
                     "n_tokens": np.bincount(tokens.owners, minlength=size),
-                    "within": np.bincount(owner, within[word], size), "base": np.bincount(owner, base[word], size),
-                    "moves": list(moves), "others": [x.tobytes() for x in np.split(others, ends)],
-                    "word": pa.nulls(size, pa.string()), "code": pa.nulls(size, pa.int32()),
-                    "follows": pa.nulls(size, pa.list_(pa.int64())),
-                })
-                n = len(codes)
-                flat = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * classes, follows.ravel().astype(np.int64))
-                yield pa.RecordBatch.from_pydict({
-                    "slice": pa.array([name]).take(pa.array(np.zeros(n, np.int8))),
-                    "doc_id": pa.nulls(n, part.column("doc_id").type), "held_out": pa.nulls(n, pa.bool_()),
-                    "n_tokens": pa.nulls(n, pa.int64()), "within": pa.nulls(n, pa.float64()),
-                    "base": pa.nulls(n, pa.float64()), "moves": pa.nulls(n, pa.list_(pa.int64())),
-                    "others": pa.nulls(n, pa.binary()), "word": tokens.words.take(pa.array(codes)),
-                    "code": np.arange(n, dtype=np.int32), "follows": flat,
-                })
+                    "base": np.bincount(owner, base[place[often]], size),
+                    "steps": np.bincount(owner, step[before[often], kind[often]], size),
+                    "held": pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * classes, held),
+                    "others": [x.tobytes() for x in np.split(others, ends)],
+                }
+                words = {
+                    "slice": np.full(n, name), "hash": word_hashes(tokens.words)[codes].view(np.int64),
+                    "code": np.arange(n, dtype=np.int32), "class": kinds[codes].astype(np.int16),
+                    "n": np.bincount(slot[trains], minlength=n).astype(np.int32),
+                }
+                kept = pa.schema([("slice", pa.int64()), *((f, part.schema.field(f).type) for f in ("doc_id", "held_out")),
+                    ("n_tokens", pa.int64()), ("base", pa.float64()), ("steps", pa.float64()), ("held", pa.list_(pa.int32())),
+                    ("others", pa.binary()), ("hash", pa.int64()), ("code", pa.int32()), ("class", pa.int16()), ("n", pa.int32())])
+                for columns, rows in ((texts, size), (words, n)):
+                    made = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type) for f in kept]
+                    yield pa.RecordBatch.from_arrays(made, schema=kept)
 
     return docs.select("doc_id", "held_out", "text").mapInArrow(run, schema)
 
@@ -252,74 +337,52 @@ def class_model_scores(docs: DataFrame) -> DataFrame:
     end included), n_known (tokens that training texts have), train_tokens,
     base_score (log10 probability by single-word counts with a half added)
     and score (that of the class model).  Both share out their probability
-    over the words of the training texts and one unseen word.  Without
-    training texts every token is unseen.
+    over the words of the training texts and unseen words: one in all for the
+    base, one per class for the model.  Without training texts every token is
+    unseen.  Texts of any length are read whole; repeated rows each get their
+    row, and all count for training; an empty table gives an empty result.
     """
     docs = docs.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
-    training = docs.where(~F.col("held_out"))
-    words = frequent_words(training)
-    pairs = frequent_pairs(training, words)
-    table = FrequentTable(words, exchange_classes(pairs), pairs.sum(0))
-    classes = table.classes
-
-    read = stored(_read_slices(docs, table), "class_model")
-    follows = [F.sum(F.col("follows")[k]).alias(f"after_{k}") for k in range(classes)]
-    total = sum((F.col(f"after_{k}") for k in range(1, classes)), F.col("after_0"))
-    before = np.maximum(np.bincount(table.of, table.counts), 1)
-    # The class that the word follows most often, for how often that class occurs.
-    pull = [F.struct((F.col(f"after_{k}") / float(before[k])).alias("pull"), F.lit(k).alias("k")) for k in range(classes)]
-    others = stored(
-        read.where("word IS NOT NULL").groupBy("word").agg(*follows).withColumn("n", total).where("n > 0")
-        .withColumn("class", F.greatest(*pull, F.lit(None))["k"]),
-        "class_model",
-    )
-    sums = others.groupBy("class").agg(
-        F.count(F.lit(1)).alias("words"), F.sum("n").alias("n"), *(F.sum(f"after_{k}").alias(f"after_{k}") for k in range(classes))
-    ).toPandas()  # one row per class
-
-    # Transitions from each class to the classes of frequent words, then to those of other words.
-    member = np.eye(classes)[table.of]
-    moves = np.hstack([member.T @ pairs @ member, np.zeros((classes, classes))])
-    held, size = np.zeros(2 * classes), np.zeros(2 * classes)
-    held[:classes], size[:classes] = np.bincount(table.of, table.counts), np.bincount(table.of)
-    for row in sums.itertuples():
-        k = classes + int(row[1])
-        size[k], held[k], moves[:, k] = row.words, row.n, [getattr(row, f"after_{i}") for i in range(classes)]
-    train_tokens, distinct = int(held.sum()), int(size.sum()) if held.sum() else 0
-    overall = (held + 0.5) / (held + 0.5).sum()
-    chance = (1 - SMOOTHING) * (moves + overall) / (moves.sum(1, keepdims=True) + 1) + SMOOTHING * overall
-    unseen = np.log10(chance @ (0.5 / (held + 0.5 * (size + 1))))
-    step, width = np.log10(chance), held + 0.5 * (size + 1)
+    model = fit(docs.where(~F.col("held_out")))
+    classes, chance = model.table.classes, model.transitions()
+
+    read = stored(_read_slices(docs, model), "class_model")
+    dictionary = read.where("hash IS NOT NULL")
+    counted = dictionary.groupBy("hash").agg(F.sum("n").alias("n"), F.first("class").alias("class")).where("n > 0")
+    others = stored(counted, "class_model")
+    own = model.table.classes_of(pa.array([*model.frequent[1:], END]))
+    own = np.append(0, own[:-1])
+    members, size = np.bincount(own, model.counts, classes), np.bincount(own[model.counts > 0], minlength=classes)
+    for row in others.groupBy("class").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("words")).collect():
+        members[row["class"]] += row.n
+        size[row["class"]] += row.words
+    train_tokens, distinct = int(members.sum()), int(size.sum())
+    width = members + 0.5 * (size + 1)
+    step, wide, unseen = np.log10(chance), np.log10(width), np.log10(chance @ (0.5 / width))
     base_total = np.log10(train_tokens + 0.5 * (distinct + 1))
 
-    def score(texts: pa.Table, dictionary: pa.Table) -> pa.Table:
-        n, kind = np.zeros(dictionary.num_rows), np.zeros(dictionary.num_rows, np.int64)
-        code = dictionary["code"].to_numpy()
-        n[code], kind[code] = dictionary["n"].to_numpy(), dictionary["class"].to_numpy() + classes
+    def score(texts: pa.Table, words: pa.Table) -> pa.Table:
+        n, kind = np.zeros(words.num_rows), np.zeros(words.num_rows, np.int64)
+        code = words["code"].to_numpy()
+        n[code], kind[code] = words["n"].to_numpy(), words["class"].to_numpy()
         lists = texts["others"].to_pylist()
         owner = np.repeat(np.arange(len(lists)), [len(x) // 4 for x in lists])
         code, last = np.divmod(np.frombuffer(b"".join(lists), np.int32), classes)
         seen = n[code] > 0
-        single = np.where(seen, step[last, kind[code]] + np.log10((n[code] + 0.5) / width[kind[code]]), unseen[last])
-        made = np.array(texts["moves"].to_pylist(), float).reshape(len(lists), classes, classes)
-        tokens = texts["n_tokens"].to_numpy()
+        single = np.where(seen, step[last, kind[code]] + np.log10(n[code] + 0.5) - wide[kind[code]], unseen[last])
+        held = np.array(texts["held"].to_pylist(), float).reshape(len(lists), classes)
+        tokens, base = texts["n_tokens"].to_numpy(), texts["base"].to_numpy()
         return pa.table({
             "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": tokens,
             "n_known": tokens - np.bincount(owner[~seen], minlength=len(lists)) if train_tokens else 0 * tokens,
             "train_tokens": np.full(len(lists), train_tokens),
-            "base_score": texts["base"].to_numpy() + np.bincount(owner, np.log10(n[code] + 0.5), len(lists)) - tokens * base_total,
-            "score": texts["within"].to_numpy() + (made * step[:, :classes]).sum((1, 2)) + np.bincount(owner, single, len(lists)),
+            "base_score": base + np.bincount(owner, np.log10(n[code] + 0.5), len(lists)) - tokens * base_total,
+            "score": base + texts["steps"].to_numpy() - held @ wide + np.bincount(owner, single, len(lists)),
         })
 
-    known = (
-        read.where("word IS NOT NULL").select("slice", "code", "word")
-        .join(others.select("word", "n", "class"), "word", "left")
-        .select(
-            F.col("slice").alias("in_slice"), "code", F.coalesce("n", F.lit(0)).alias("n"),
-            F.coalesce("class", F.lit(0)).alias("class"),
-        )
-    )
-    texts = read.where("word IS NULL").select("slice", "doc_id", "held_out", "n_tokens", "within", "base", "moves", "others")
+    known = dictionary.select("slice", "code", "class", "hash").join(others.select("hash", "n"), "hash", "left")
+    known = known.select(F.col("slice").alias("in_slice"), "code", "class", F.coalesce("n", F.lit(0)).alias("n"))
+    texts = read.where("hash IS NULL").select("slice", "doc_id", "held_out", "n_tokens", "base", "steps", "held", "others")
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long,"
         " train_tokens long, base_score double, score double"

@@ -135,8 +135,49 @@ def test_class_model_counts_and_gain(spark, folder):
 def test_exchange_separates_words_that_never_meet():
     pairs = np.zeros((8, 8), int)
     pairs[:4, :4], pairs[4:, 4:] = 50, 50
-    of = class_model.exchange_classes(pairs, classes=4)
+    of = class_model.exchange_classes(pairs, classes=2)
     assert len(set(of)) == 2 and len(set(of[:4])) == len(set(of[4:])) == 1
+    of = class_model.exchange_classes(pairs, classes=4)
+    assert not set(of[:4]) & set(of[4:])
+
+
+def _two_topics(rng, count: int) -> list[str]:
+    """Made-up texts in which words of one kind follow those of the other, most of them rare."""
+    kinds = [[f"{letter}{i}" for i in range(400)] for letter in "xy"]
+    return [" ".join(rng.choice(kinds[(i + start) % 2]) for i in range(40)) for start in rng.integers(0, 2, count)]
+
+
+def test_all_words_are_placed_and_scores_follow_from_classes_and_counts(spark, monkeypatch):
+    monkeypatch.setattr(class_model, "FREQUENT_WORDS", 20)
+    texts = [None, "", "never x1 seen", *_two_topics(np.random.default_rng(5), 400), "x1 " * 3000]
+    rows = [(i, t, i % 5 == 2) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartition(3)
+    training = docs.where("NOT held_out").select(F.coalesce("text", F.lit("")).alias("text"))
+    model = class_model.fit(training)
+    tokens = {i: [*(t or "").split(), ""] for i, t, _ in rows}
+    counts = Counter(w for i, _, out in rows if not out for w in tokens[i])
+    words = sorted(counts.keys() - {""})
+    kind = dict(zip([*words, "never", "seen", ""], model.table.classes_of(pa.array([*words, "never", "seen", ""])).tolist(), strict=True))
+    # Words that alternate are told apart, also those outside the 20 frequent ones.
+    main = [Counter(kind[w] for w in words if w[0] == letter) for letter in "xy"]
+    assert sum((main[0] & main[1]).values()) < 0.1 * len(words)
+
+    pairs = Counter((kind[a], kind[b]) for i, _, out in rows if not out for a, b in zip(["", *tokens[i]], tokens[i], strict=False))
+    assert all(model.table.pairs[a, b] == n for (a, b), n in pairs.items()) and model.table.pairs.sum() == sum(pairs.values())
+    members, sizes = Counter(), Counter(kind[w] for w in counts)
+    for w, n in counts.items():
+        members[kind[w]] += n
+    width = [members[k] + 0.5 * (sizes[k] + 1) for k in range(model.table.classes)]
+    chance = model.transitions()
+    assert np.allclose(chance.sum(axis=1), 1)
+    found = {r.doc_id: r.score for r in class_model.class_model_scores(docs).collect()}
+    for i, own in tokens.items():
+        expected = 0.0
+        for a, b in zip(["", *own], own, strict=False):
+            after = chance[kind[a]]
+            p = after[kind[b]] * (counts[b] + 0.5) / width[kind[b]] if b in counts else sum(c * 0.5 / w for c, w in zip(after, width, strict=True))
+            expected += math.log10(p)
+        assert math.isclose(found[i], expected, rel_tol=1e-9), i
 
 
 def test_models_without_anything_to_learn_from(spark):
