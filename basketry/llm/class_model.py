@@ -38,8 +38,8 @@ END = ""  # Stands for the end of a text; no word is empty. It is a class of its
 FREQUENT_WORDS = 800
 # Times that all words are exchanged at once, and bytes of text in which they are moved together.
 SWEEPS, SWEEP_BYTES = 2, 4 << 20
-# The class table has this many bits' worth of entries; words not placed yet are of no class.
-TABLE_BITS, UNPLACED = 24, 255
+# The class table has this many bits' worth of entries (4 MB); words not placed yet are of no class.
+TABLE_BITS, UNPLACED = 22, 255
 # One word in this many is counted to estimate the vocabulary.
 SAMPLED = 1024
 # Members that every class is credited with when words choose, with the average neighbours.
