@@ -5,11 +5,13 @@ most of them.  Every page scores its own containers by the text they hold,
 takes the best one with the headline and introduction around it, and votes for
 that place's path of tags and classes, with digits generalised.
 The votes are counted per host, and each page is then read again along the
-winning paths.  A page on which none of them exists uses its own best.
+winning path that holds most of its text.  A page on which none of them exists
+uses its own best.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections import Counter
@@ -23,12 +25,13 @@ from pyspark.sql import functions as F
 
 from basketry.llm.texts import map_texts, stored
 
-# Comments, elements whose content is not markup, tags, and declarations.
+# Comments, elements whose content is not markup, tags, and declarations.  Outside quotes a tag holds no
+# further "<", so a stray one is given up at the next, and reading takes time in proportion to the page.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|textarea|title|noscript|iframe|xmp)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?>[^>\"']+|\"[^\"]*\"|'[^']*')*)>"
-    r"|</?[a-zA-Z][^>]*>|<[!?/][^>]*>",
+    r"|<(?P<raw>script|style|textarea|title|noscript|iframe|xmp)\b[^<>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/<>]*+)(?P<attributes>(?>[^=<>]+|=\s*+(?:\"[^\"]*\"|'[^']*')?)*+)>"
+    r"|<[!?/][^<>]*+>",
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -64,80 +67,118 @@ CLOSES = {
 }
 # Elements that can be the place of the article.
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
-# A path wins if it has at least this share of its host's votes, so a host has ten at most.
+# A path wins if it has more than this share of its host's votes, so a host has nine at most.
 LEAST_SHARE = 0.1
+# Text directly in the body belongs to the article if it makes up this share of it.
+BODY_SHARE = 0.2
 
 
 @dataclass(slots=True)
 class Element:
-    """An open element: its tag, path, enclosing containers (innermost last) and whether its text is skipped.
+    """An open element: its tag, its path's digest, the innermost container around it and whether its text is skipped.
 
-    ``fences`` are the places of the elements around it that are skipped for
-    their names; ``hidden`` text is skipped whatever its length.
+    ``fence`` is the innermost element around it that is skipped for its
+    name, -1 outside any; ``hidden`` text is skipped whatever its length.
     """
 
     tag: str
     path: str = ""
-    containers: tuple[int, ...] = ()
+    container: int = 0
     skipped: bool = False
     in_article: bool = False
-    fences: tuple[int, ...] = ()
+    fence: int = -1
     hidden: bool = False
 
 
+@dataclass
+class Tree:
+    """Numbered elements, each with the one around it (-1 for none) and an amount of text."""
+
+    around: list[int] = field(default_factory=list)
+    amount: list[int] = field(default_factory=list)
+
+    def add(self, around: int) -> int:
+        self.around.append(around)
+        self.amount.append(0)
+        return len(self.around) - 1
+
+    def totals(self) -> list[int]:
+        """The amounts with those of all elements inside."""
+        total = self.amount.copy()
+        for inner in range(len(total) - 1, 0, -1):  # elements are numbered from the outside in
+            if self.around[inner] >= 0:
+                total[self.around[inner]] += total[inner]
+        return total
+
+
 @dataclass
 class Page:
-    """A page's text blocks with their containers, and the path and score of each container.
+    """A page's text blocks with their containers, and the tag, path and score of each container.
 
-    Containers also have their ``chains`` (those around them and themselves),
-    the ``held`` length of their unlinked text, and whether they are ``marked``
-    as an article or stand in one.
+    ``containers`` has the length of the unlinked text directly in each, and
+    ``marked`` tells whether it is marked as an article or stands in one.
     ``unlinked`` is the length of the text outside links, ``article`` of that
-    read inside an article, and ``fenced`` of that in each skipped element.
+    read inside an article, and ``fences`` of that in each skipped element;
+    these start at ``fence_places``.
     """
 
-    blocks: list[tuple[str, tuple[int, ...]]] = field(default_factory=list)
+    blocks: list[tuple[str, int]] = field(default_factory=list)
+    tags: list[str] = field(default_factory=list)
     paths: list[str] = field(default_factory=list)
     scores: list[float] = field(default_factory=list)
-    chains: list[tuple[int, ...]] = field(default_factory=lambda: [(0,)])
-    held: list[int] = field(default_factory=lambda: [0])
-    marked: list[bool] = field(default_factory=lambda: [False])
+    marked: list[bool] = field(default_factory=list)
+    containers: Tree = field(default_factory=Tree)
+    fences: Tree = field(default_factory=Tree)
+    fence_places: list[int] = field(default_factory=list)
     unlinked: int = 0
     article: int = 0
-    fenced: Counter[int] = field(default_factory=Counter)
+
+    def open_container(self, tag: str, path: str, marked: bool, around: int) -> int:
+        self.tags.append(tag)
+        self.paths.append(path)
+        self.scores.append(0.0)
+        self.marked.append(marked)
+        return self.containers.add(around)
 
     def misnamed(self) -> frozenset[int]:
         """The skipped elements that hold most of the page's text, unless an article of some length stands outside."""
-        return frozenset(at for at, n in self.fenced.items() if 2 * n > self.unlinked and n > 10 * self.article)
+        held = zip(self.fence_places, self.fences.totals(), strict=True)
+        return frozenset(at for at, n in held if 2 * n > self.unlinked and n > 10 * self.article)
 
     def best(self) -> str | None:
         """The path of the container with the highest score, the outer one of equals, or of one around it.
 
         Inside an article that is the outermost one with more text, up to the
-        article element; elsewhere the nearest one with more text below the body.
+        article element; elsewhere the nearest one with more text.  The body
+        itself counts only if a good part of the text stands directly in it.
         """
-        if not self.scores or max(self.scores) <= 0:
+        if max(self.scores) <= 0:
             return None
         best = reached = self.scores.index(max(self.scores))
-        in_article = self.marked[best]
-        for outer in reversed(self.chains[best][:-1]):
-            if self._tag(reached) == "article" or self._tag(outer) in ("", "body") or in_article > self.marked[outer]:
+        in_article, held = self.marked[best], self.containers.totals()
+        while (outer := self.containers.around[reached]) >= 0:
+            if self.tags[reached] == "article" or in_article > self.marked[outer]:
+                break
+            if self.tags[outer] in ("", "body") and self.containers.amount[outer] < BODY_SHARE * held[outer]:
                 break
             reached = outer
-            if self.held[outer] > self.held[best]:
+            if held[outer] > held[best]:
                 best = outer
                 if not in_article:
                     break
         return self.paths[best]
 
-    def _tag(self, container: int) -> str:
-        return self.paths[container].rpartition("/")[2].partition(".")[0]
-
     def text(self, paths: Sequence[str]) -> str:
-        """The blocks inside the containers of the first of ``paths`` that holds text here, or of the page's best."""
-        for path in (*paths, self.best()):
-            inside = {i for i, p in enumerate(self.paths) if p == path}
-            if found := [text for text, containers in self.blocks if inside.intersection(containers)]:
+        """The blocks inside the containers of one path: the one of ``paths`` that holds most text here, or the page's best."""
+        held = Counter[str]()
+        for path, amount in zip(self.paths, self.containers.totals(), strict=True):
+            held[path] += amount
+        known = max((p for p in paths if held[p]), key=held.__getitem__, default=None)
+        for path in (known, self.best()) if known else (self.best(),):
+            inside: list[bool] = []
+            for own, around in zip(self.paths, self.containers.around, strict=True):
+                inside.append(own == path or (around >= 0 and inside[around]))
+            if found := [text for text, container in self.blocks if inside[container]]:
                 return " ".join(found)
         return ""
 
@@ -165,16 +206,13 @@ def _element(tag: str, attributes: str, parent: Element, page: Page, at: int, mi
     name, furniture, header, holds_article, hidden = _kind(tag, attributes)
     # A header inside the article holds its headline; any other is the page's.
     fenced = (furniture or (header and not parent.in_article)) and at not in misnamed
-    skipped, fences = parent.skipped or fenced, (*parent.fences, at) if fenced else parent.fences
-    in_article = parent.in_article or holds_article
-    made = Element(tag, f"{parent.path}/{name}", parent.containers, skipped, in_article, fences, parent.hidden or hidden)
-    if tag in CONTAINERS and not skipped:
-        page.paths.append(made.path)
-        page.scores.append(0.0)
-        made.containers = (*parent.containers, len(page.paths) - 1)
-        page.chains.append(made.containers)
-        page.held.append(0)
-        page.marked.append(in_article)
+    path = hashlib.blake2b(f"{parent.path}/{name}".encode(), digest_size=8).hexdigest()
+    made = Element(tag, path, parent.container, parent.skipped or fenced, parent.in_article or holds_article, parent.fence, parent.hidden or hidden)
+    if fenced:
+        made.fence = page.fences.add(parent.fence)
+        page.fence_places.append(at)
+    if tag in CONTAINERS and not made.skipped:
+        made.container = page.open_container(tag, path, made.in_article, parent.container)
     return made
 
 
@@ -187,22 +225,21 @@ def read_page(source: str) -> Page:
 
 def _read(source: str, misnamed: frozenset[int]) -> Page:
     """Read a page, taking the elements that start at ``misnamed`` places for text in spite of their names."""
-    page = Page([], [""], [0.0])
-    root = Element("", containers=(0,))
-    open_elements, pieces, linked, end = [root], [], 0, 0
+    page = Page()
+    page.open_container("", "", False, -1)
+    open_elements, open_tags, pieces, linked, end = [Element("")], Counter[str](), [], 0, 0
 
     def close_block() -> None:
         nonlocal linked
         if text := " ".join("".join(pieces).split()):
-            containers = open_elements[-1].containers
-            page.blocks.append((text, containers))
+            container = open_elements[-1].container
+            page.blocks.append((text, container))
             # Half a block's worth goes to the next container out, so that an article in several parts beats each.
             worth = max(0, len(text) - 2 * linked)
-            page.scores[containers[-1]] += worth
-            for container in containers:
-                page.held[container] += worth
-            if len(containers) > 1:
-                page.scores[containers[-2]] += worth / 2
+            page.scores[container] += worth
+            page.containers.amount[container] += worth
+            if (outer := page.containers.around[container]) >= 0:
+                page.scores[outer] += worth / 2
         pieces.clear()
         linked = 0
 
@@ -219,8 +256,17 @@ def _read(source: str, misnamed: frozenset[int]) -> Page:
             length = len(text.strip())
             page.unlinked += length
             page.article += length * (around.in_article and not around.skipped)
-            for at in around.fences:
-                page.fenced[at] += length
+            if around.fence >= 0:
+                page.fences.amount[around.fence] += length
+
+    def open_element(element: Element) -> None:
+        open_elements.append(element)
+        open_tags[element.tag] += 1
+
+    def close_element() -> str:
+        tag = open_elements.pop().tag
+        open_tags[tag] -= 1
+        return tag
 
     for markup in _MARKUP.finditer(source):
         add(source[end : markup.start()])
@@ -233,30 +279,25 @@ def _read(source: str, misnamed: frozenset[int]) -> Page:
         elif tag in INLINE:
             if markup["end"]:
                 if open_elements[-1].tag == tag:
-                    open_elements.pop()
+                    close_element()
             elif tag not in VOID and not markup["attributes"].endswith("/"):
                 parent, attributes = open_elements[-1], markup["attributes"]
                 marked = _ATTRIBUTE.search(attributes) if attributes else None
                 furniture = bool(marked and _kind(tag, attributes)[1])
-                open_elements.append(
-                    Element(
-                        tag, parent.path, parent.containers, parent.skipped or furniture, parent.in_article,
-                        parent.fences, parent.hidden or furniture,
-                    )
-                )
+                skipped, hidden = parent.skipped or furniture, parent.hidden or furniture
+                open_element(Element(tag, parent.path, parent.container, skipped, parent.in_article, parent.fence, hidden))
         else:
             close_block()
             while open_elements[-1].tag in INLINE:  # inline elements left open end with their block
-                open_elements.pop()
+                close_element()
             if markup["end"]:
-                if any(e.tag == tag for e in open_elements):
-                    while open_elements.pop().tag != tag:
-                        pass
+                while open_tags[tag] and close_element() != tag:
+                    pass
             elif tag not in VOID:
                 if open_elements[-1].tag == "p" or open_elements[-1].tag in CLOSES.get(tag, ()):
-                    open_elements.pop()
+                    close_element()
                 attributes = markup["attributes"] or ""
-                open_elements.append(_element(tag, attributes, open_elements[-1], page, markup.start(), misnamed))
+                open_element(_element(tag, attributes, open_elements[-1], page, markup.start(), misnamed))
     add(source[end:])
     close_block()
     return page
@@ -269,7 +310,7 @@ def host_of(url: Column) -> Column:
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """Per host, the paths with at least ``LEAST_SHARE`` of its pages' votes, most votes first."""
+    """Per host, the paths with more than ``LEAST_SHARE`` of its pages' votes, most votes first."""
 
     def start():
         return lambda sources: [pa.array([read_page(s).best() for s in sources.to_pylist()], pa.string())]
@@ -282,7 +323,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("votes"))
     )
     share = F.col("votes") / F.sum("votes").over(Window.partitionBy("host"))
-    winners = votes.withColumn("share", share).where(F.col("share") >= LEAST_SHARE)
+    winners = votes.withColumn("share", share).where(F.col("share") > LEAST_SHARE)
     ranked = F.sort_array(F.collect_list(F.struct((-F.col("votes")).alias("order"), "path")))
     return winners.groupBy("host").agg(ranked["path"].alias("paths"))
 
@@ -292,7 +333,9 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     ``pages`` has page_id, url and html.  A NULL or empty page, or one without
     text outside its furniture, has an empty text.  Pages without a host use
-    their own best container.  Repeated rows stay repeated.
+    their own best container.  Repeated rows stay repeated.  Pages are read whole,
+    in time and memory that grow with their length, also if they are malformed
+    or deeply nested.
     """
     winners = stored(host_paths(pages), "host_paths")
     sources = pages.select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from basketry.llm import decontaminate, pages
@@ -79,3 +81,33 @@ def test_main_text_follows_the_hosts_common_path(spark):
     assert found[9] == "Head & line First paragraph 9 Second one"
     assert (found[10], found[11], found[12], len(found)) == ("a b", "", "", 13)
     assert pages.main_text(table.where("false")).count() == 0
+
+
+def test_text_around_a_quote_in_the_body_is_kept():
+    quote = f'<h1>Title</h1><p>First {OTHER}</p><div class="quote">{OTHER} {OTHER}</div><p>Last {OTHER}</p>'
+    page = pages.read_page(f"<html><body><nav>Menu</nav>{quote}<footer>End</footer></body></html>")
+    assert page.text([page.best()]) == f"Title First {OTHER} {OTHER} {OTHER} Last {OTHER}"
+
+
+def test_each_page_follows_its_own_template(spark):
+    story = '<body><div class="story"><p>{text}</p></div><div class="box">Opening hours: nine to five.</div></body>'
+    notes = '<body><div class="story">Opening hours: nine to five.</div><section><p>{text}</p></section></body>'
+    texts = {i: f"{OTHER} number {i}" for i in range(20)}
+    rows = [(i, "http://two.example/", (story if i < 12 else notes).format(text=t)) for i, t in texts.items()]
+    found = pages.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == texts
+
+
+def test_malformed_and_deeply_nested_pages_take_time_in_proportion():
+    def seconds(source: str) -> float:
+        start = time.process_time()
+        pages.read_page(source)
+        return time.process_time() - start
+
+    patterns = ["<a", "<a b=", "x<y and ", "<script", "<!", "</", '<a b="', "<a b='\"", "<a ' \"", "<div>", "<div><b>", "<aside>", "</section>"]
+    for pattern in patterns:
+        assert seconds(pattern * (1_000_000 // len(pattern))) < 20, pattern
+    deep = pages.read_page("<div>" * 20_000 + OTHER + "</div>" * 20_000)
+    assert deep.text([deep.best()]) == OTHER
+    stray = pages.read_page(f"<body><p>if x<y and {OTHER} a<b</p></body>")
+    assert stray.text([stray.best()]) == f"if x<y and {OTHER} a<b"
