@@ -214,7 +214,7 @@ def best_classes(tokens: Tokens, table: ClassTable) -> tuple[np.ndarray, np.ndar
 
 
 def exchange_all(training: DataFrame, table: ClassTable) -> ClassTable:
-    """Move all words at once to the classes that most of their occurrences fit best."""
+    """Move all words at once to the classes that most of their occurrences fit best, by the pairs known so far."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,9 +229,9 @@ def exchange_all(training: DataFrame, table: ClassTable) -> ClassTable:
     votes = training.select("text").mapInArrow(run, "entry int, class int, n int").repartition("entry")
     best = F.max_by("class", F.struct("n", "class")).cast("short").alias("class")
     won = votes.groupBy("entry", "class").agg(F.sum("n").alias("n")).groupBy("entry").agg(best)
-    found = won.toPandas()  # at most one small row per entry of the table
+    found = won.toArrow()  # at most one small row per entry of the table
     of = table.of.copy()
-    of[found["entry"].to_numpy(np.int64)] = found["class"].to_numpy(np.uint8)
+    of[found["entry"].to_numpy()] = found["class"].to_numpy()
     return ClassTable(of, table.pairs)
 
 
@@ -262,12 +262,10 @@ def fit(training: DataFrame) -> ClassModel:
     of[word_hashes(pa.array(frequent[1:], pa.string())) >> np.uint64(64 - TABLE_BITS)] = seeds[1:]
     member = np.eye(classes + 1, dtype=np.int64)[seeds]
     table = ClassTable(of, member.T @ pairs @ member)
-    for sweep in range(1, SWEEPS + 1):
+    for _ in range(SWEEPS):
         table = exchange_all(training, table)
-        if sweep == SWEEPS:
-            table.of[table.of == UNPLACED] = 1  # also the class of words that no training text has
-        table = table.counted(training)
-    return ClassModel(table, frequent, counts)
+    table.of[table.of == UNPLACED] = 1  # also the class of words that no training text has
+    return ClassModel(table.counted(training), frequent, counts)
 
 
 def _read_slices(docs: DataFrame, model: ClassModel) -> DataFrame:
