@@ -37,7 +37,9 @@ END = ""  # Stands for the end of a text; no word is empty. It is a class of its
 # Words that are exchanged one at a time, and whose counts every task knows.
 FREQUENT_WORDS = 800
 # Times that all words are exchanged at once, and bytes of text in which they are moved together.
-SWEEPS, SWEEP_BYTES = 2, 4 << 20
+SWEEPS, SWEEP_BYTES = 2, 3 << 19
+# Votes that a task adds up before it sends them on.
+VOTES_HELD = 3_000_000
 # The class table has this many bits' worth of entries (4 MB); words not placed yet are of no class.
 TABLE_BITS, UNPLACED = 22, 255
 # One word in this many is counted to estimate the vocabulary.
@@ -216,15 +218,26 @@ def best_classes(tokens: Tokens, table: ClassTable) -> tuple[np.ndarray, np.ndar
 def exchange_all(training: DataFrame, table: ClassTable) -> ClassTable:
     """Move all words at once to the classes that most of their occurrences fit best, by the pairs known so far."""
 
+    def added_up(votes: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        cast, times = (np.concatenate(x) for x in zip(*votes, strict=True))
+        cast, slot = np.unique(cast, return_inverse=True)
+        columns = (cast >> 8, cast & 255, np.bincount(slot, times))
+        return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int32)) for x in columns], ["entry", "class", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        votes = []
         for batch in batches:
             for part in slices(batch, SWEEP_BYTES):
                 tokens = tokens_of(part.column("text"))
                 kind, seen = best_classes(tokens, table)
                 moved = np.flatnonzero(seen[:-1])
-                entry = (word_hashes(tokens.words) >> np.uint64(64 - TABLE_BITS))[moved]
-                columns = [pa.array(x.astype(np.int32)) for x in (entry, kind[moved], seen[moved])]
-                yield pa.RecordBatch.from_arrays(columns, ["entry", "class", "n"])
+                entry = (word_hashes(tokens.words) >> np.uint64(64 - TABLE_BITS))[moved].astype(np.int64)
+                votes.append((entry << 8 | kind[moved], seen[moved]))
+                if sum(len(cast) for cast, _ in votes) > VOTES_HELD:
+                    yield added_up(votes)
+                    votes = []
+        if votes:
+            yield added_up(votes)
 
     votes = training.select("text").mapInArrow(run, "entry int, class int, n int").repartition("entry")
     best = F.max_by("class", F.struct("n", "class")).cast("short").alias("class")
@@ -378,8 +391,10 @@ def class_model_scores(docs: DataFrame) -> DataFrame:
             "score": base + texts["steps"].to_numpy() - held @ wide + np.bincount(owner, single, len(lists)),
         })
 
-    known = dictionary.select("slice", "code", "class", "hash").join(others.select("hash", "n"), "hash", "left")
-    known = known.select(F.col("slice").alias("in_slice"), "code", "class", F.coalesce("n", F.lit(0)).alias("n"))
+    known = dictionary.select("slice", "code", "hash").join(others, "hash", "left")
+    # Words without a count are unseen, whatever their class.
+    count, kind = (F.coalesce(c, F.lit(0)).alias(c) for c in ("n", "class"))
+    known = known.select(F.col("slice").alias("in_slice"), "code", kind, count)
     texts = read.where("hash IS NULL").select("slice", "doc_id", "held_out", "n_tokens", "base", "steps", "held", "others")
     schema = (
         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long,"
