@@ -41,12 +41,19 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run, under the session's ``spark.checkpoint.dir``.
 
     That setting names storage every executor shares, so outputs and
-    lineage-cutting tables survive the loss of any one machine.
+    lineage-cutting tables survive the loss of any one machine.  Nothing in
+    it is needed once the run's results have been read, so storage may expire
+    such folders; the library deletes none.
     """
+    return f"{shared_folder(spark, name)}/{uuid.uuid4().hex}"
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """The folder of that name that all runs under one ``spark.checkpoint.dir`` share."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at storage all executors share")
-    return f"{base.rstrip('/')}/basketry/{name}/{uuid.uuid4().hex}"
+    return f"{base.rstrip('/')}/basketry/{name}"
 
 
 def _dialect(defaults: dict[str, str], options: Mapping[str, str]) -> dict[str, str]:
