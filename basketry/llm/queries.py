@@ -30,7 +30,7 @@ from basketry.llm import (
     toxicity,
 )
 from basketry.llm.texts import fold, labelled_sample, read_table
-from basketry.sources.storage import run_folder
+from basketry.sources.storage import shared_folder
 
 # Labelled rows that a model is fitted on at most.
 QUALITY_SAMPLE, TOXICITY_SAMPLE, LANGUAGE_SAMPLE = 4000, 8000, 1000
@@ -64,8 +64,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of each document for a lower-casing word BPE, and whether they exceed the context."""
-    store = run_folder(spark, "token_count_store")
+    """Tokens of each document for a lower-casing word BPE, and whether they exceed the context.
+
+    The store lasts: a later run under the same ``spark.checkpoint.dir``
+    encodes only texts that no earlier one has seen.
+    """
+    store = shared_folder(spark, "token_count_store")
     counts = token_counts.token_counts(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), store)
     return counts.withColumn("over_limit", F.col("n_tokens") > LONGEST_CONTEXT)
 

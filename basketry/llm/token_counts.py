@@ -113,8 +113,8 @@ def token_counts(docs: DataFrame, tokenizer_path: str, store: str) -> DataFrame:
     counted = map_texts(misses, "n_tokens long", start)
     counted.select(F.lit(version).alias("version"), "content", "n_tokens").write.mode("append").parquet(store)
 
-    # Two runs may have added the same content; its counts are equal. They are stored before the
+    # Of a store that grows with every run, only this run's contents are kept. Two runs may have added the same content; its counts are equal. They are stored before the
     # join, so that Spark can split the join where very many documents have the same content.
-    added = _read_store(spark, store).where(F.col("version") == version)
+    added = _read_store(spark, store).where(F.col("version") == version).join(contents.select("content"), "content", "left_semi")
     counts = stored(added.groupBy("content").agg(F.max("n_tokens").alias("n_tokens")), "token_counts")
     return contents.join(counts, "content").select("doc_id", "n_bytes", "n_tokens")

@@ -9,9 +9,9 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from basketry.llm import bpe, token_counts
+from basketry.llm import bpe, queries, token_counts
 from basketry.llm.texts import stored
-from basketry.sources.storage import run_folder
+from basketry.sources.storage import run_folder, shared_folder
 
 
 def _texts() -> list[str | None]:
@@ -78,3 +78,11 @@ def test_empty_table(spark, docs):
     none = docs.where("false")
     assert bpe.encode(none, _file("byte_bpe_50k.json")).count() == 0
     assert token_counts.token_counts(none, _file("byte_bpe_50k.json"), run_folder(spark, "test_store")).count() == 0
+
+
+def test_a_second_run_encodes_nothing(spark, small_dir):
+    first = {tuple(r) for r in queries.document_token_counts(spark, small_dir).collect()}
+    store = shared_folder(spark, "token_count_store")
+    stored_counts = spark.read.parquet(store).count()
+    assert {tuple(r) for r in queries.document_token_counts(spark, small_dir).collect()} == first
+    assert spark.read.parquet(store).count() == stored_counts  # every text encoded would have been added
