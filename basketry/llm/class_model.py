@@ -324,15 +324,15 @@ def _read_slices(docs: DataFrame, model: ClassModel) -> DataFrame:
                     "steps": np.bincount(owner, step[before[often], kind[often]], size),
                     "held": pa.ListArray.from_arrays(np.arange(size + 1, dtype=np.int32) * classes, held),
                     "others": [x.tobytes() for x in np.split(others, ends)],
-                }
+                }
                 words = {
                     "slice": np.full(n, name), "hash": word_hashes(tokens.words)[codes].view(np.int64),
                     "code": np.arange(n, dtype=np.int32), "class": kinds[codes].astype(np.int16),
                     "n": np.bincount(slot[trains], minlength=n).astype(np.int32),
-                }
+                }
                 kept = pa.schema([("slice", pa.int64()), *((f, part.schema.field(f).type) for f in ("doc_id", "held_out")),
                     ("n_tokens", pa.int64()), ("base", pa.float64()), ("steps", pa.float64()), ("held", pa.list_(pa.int32())),
-                    ("others", pa.binary()), ("hash", pa.int64()), ("code", pa.int32()), ("class", pa.int16()), ("n", pa.int32())])
+                    ("others", pa.binary()), ("hash", pa.int64()), ("code", pa.int32()), ("class", pa.int16()), ("n", pa.int32())])
                 for columns, rows in ((texts, size), (words, n)):
                     made = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type) for f in kept]
                     yield pa.RecordBatch.from_arrays(made, schema=kept)
@@ -389,7 +389,7 @@ def class_model_scores(docs: DataFrame) -> DataFrame:
             "train_tokens": np.full(len(lists), train_tokens),
             "base_score": base + np.bincount(owner, np.log10(n[code] + 0.5), len(lists)) - tokens * base_total,
             "score": base + texts["steps"].to_numpy() - held @ wide + np.bincount(owner, single, len(lists)),
-        })
+        })
 
     known = dictionary.select("slice", "code", "hash").join(others, "hash", "left")
     # Words without a count are unseen, whatever their class.

@@ -172,7 +172,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_coverage: float = 0.8, se
                 [batch.column("doc_id"), batch.column("item_id"), pa.array(coverage, pa.float64()),
                  pa.array([len(tiles) for _, tiles in laid], pa.int32())],
                 names=["doc_id", "item_id", "coverage", "tiles"],
-            )
+            )
 
     kinds = {f.name: f.dataType.simpleString() for f in candidates.schema}
     schema = f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, coverage double, tiles int"

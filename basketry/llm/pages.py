@@ -64,7 +64,7 @@ ARTICLE_WORDS = {"article", "content", "entry", "post", "story"}
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
     "th": {"td", "th"}, "option": {"option"},
-}
+}
 # Elements that can be the place of the article.
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 # A path wins if it has more than this share of its host's votes, so a host has nine at most.

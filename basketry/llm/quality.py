@@ -59,7 +59,7 @@ def _structure(texts: pa.Array, words: np.ndarray, distinct: np.ndarray) -> np.n
         distinct / np.maximum(words, 1),
         np.minimum(size / np.maximum(words, 1) / 32, 1),
         np.minimum(np.log1p(size) / 16, 1),
-    ])
+    ])
 
 
 def feature_rows(texts: pa.Array, metadata: np.ndarray) -> Rows:

@@ -69,7 +69,7 @@ def fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
 def _pivot_table() -> Column:
     """The distances of ``fp`` to all pivots, packed into one long."""
     parts = [F.shiftleft(F.bit_count(F.col("fp").bitwiseXOR(F.lit(_signed(p)))).cast("long"), 8 * i)
-             for i, p in enumerate(PIVOTS)]
+             for i, p in enumerate(PIVOTS)]
     return reduce(Column.bitwiseOR, parts)
 
 

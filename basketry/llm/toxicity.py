@@ -27,7 +27,7 @@ from basketry.llm.texts import id_and_text, map_texts, slices
 LOOKALIKES = {
     "a": "аɑα", "b": "вь", "c": "сϲ", "e": "еєε", "g": "ɡ", "h": "һн", "i": "іıι", "j": "ј", "k": "кκ", "m": "м",
     "n": "ո", "o": "оοօ", "p": "рρ", "q": "ԛ", "s": "ѕ", "t": "тτ", "u": "υս", "v": "ν", "w": "ԝω", "x": "хχ", "y": "уү",
-}
+}
 # Digits and signs used in place of letters.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i"}
 

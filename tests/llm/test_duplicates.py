@@ -14,7 +14,7 @@ from basketry.llm import exact_dedup, simhash
 LONG = " ".join(f"w{i % 997}" for i in range(30_000))
 TEXTS = [
     "a b c d", "a b c d", "A b c d", "", None, " ", "a b c d ", LONG, LONG, LONG + " x", "one", "ONE", "x y", "é ü",
-]
+]
 # Columns whose names the operators use themselves.
 SCHEMA = "doc_id long, text string, run string, fp int, component string, kept string"
 
