@@ -125,7 +125,7 @@ def refund_line_audit(claim_lines: DataFrame, typed_items: DataFrame) -> DataFra
     return audited.select(
         "item_id", "category", "claims", "claimed_quantity", "refunded", "bought_quantity", "line_value",
         (too_many | too_much).alias("over_claimed"),
-    )
+    )
 
 
 def erased_customers(changes: DataFrame) -> DataFrame:

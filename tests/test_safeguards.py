@@ -82,7 +82,7 @@ def test_an_empty_table_still_has_its_columns_profiled(spark):
     rows = column_profile("t", spark.createDataFrame([], "a string, b string")).collect()
     assert sorted((r.column_name, r.rows, r.nulls, r.distinct_values, r.max_length) for r in rows) == [
         ("a", 0, 0, 0, None), ("b", 0, 0, 0, None),
-    ]
+    ]
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
