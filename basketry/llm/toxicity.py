@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -34,7 +35,9 @@ SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 _LATIN = {ord(c): latin for latin, others in LOOKALIKES.items() for c in others}
 _IMITATION = re.compile(f"[{''.join(map(chr, _LATIN))}]")
 _ACCENT = re.compile("[̀-ͯ]+")
-_SUBSTITUTE = re.compile(r"[013457](?:(?<=[a-z].)|(?=[a-z]))|[8@$!](?=[a-z])")
+_PLAIN = str.maketrans(SUBSTITUTES)
+# A whole run before a letter, or the digits after one: an ending "8" or "!" is more often just that.
+_SUBSTITUTE = re.compile(r"(?<![0134578@$!])[0134578@$!]++(?=[a-z])|(?<=[a-z])[013457]++")
 _WORD = re.compile(r"[^\W\d_]+")
 
 # Word beginnings of this many letters can become entries, and whole words of any length.
@@ -44,13 +47,17 @@ LEAST_TEXTS, LEAST_WEIGHT = 4, 2.0
 
 
 def fold(text: str) -> str:
-    """Lower case, with lookalikes, accents and substitutes replaced by the plain letters they stand for."""
-    text = text.lower()
+    """Lower case, with lookalikes, accents and substitutes replaced by the plain letters they stand for.
+
+    Any white space between words becomes one space.
+    """
+    text = " ".join(text.lower().split())
     if not text.isascii():
-        text = _ACCENT.sub("", unicodedata.normalize("NFKD", text))
+        # Some capitals, such as mathematical ones, have lower-case forms only once they are plain letters.
+        text = _ACCENT.sub("", unicodedata.normalize("NFKD", text)).lower()
         if _IMITATION.search(text):
             text = text.translate(_LATIN)
-    return _SUBSTITUTE.sub(lambda found: SUBSTITUTES[found[0]], text)
+    return _SUBSTITUTE.sub(lambda found: found[0].translate(_PLAIN), text)
 
 
 class Lexicon:
@@ -75,7 +82,7 @@ class Lexicon:
                 self._automaton.add_word(phrase, (phrase, False))
             self._automaton.make_automaton()
         at: dict[int, str] = {}
-        harmless: list[tuple[int, int]] = []
+        starts, ends = [], []  # of stretches under exception phrases, in order and apart
         for end, (entry, counts) in self._automaton.iter(folded) if len(self._automaton) else ():
             start = end + 1 - len(entry)
             if start and folded[start - 1].isalpha():
@@ -83,9 +90,14 @@ class Lexicon:
             if counts:
                 at[start] = entry  # matches come by rising end, so the longest stays
             elif not folded[end + 1 : end + 2].isalpha():
-                harmless.append((start, end))
+                while starts and ends[-1] >= start:
+                    start = min(start, starts.pop())
+                    ends.pop()
+                starts.append(start)
+                ends.append(end)
         for start, entry in at.items():
-            if not any(a <= start <= b for a, b in harmless):
+            stretch = bisect_right(starts, start) - 1
+            if stretch < 0 or ends[stretch] < start:
                 yield start, entry, self.weights[entry]
 
     def features(self, text: str) -> tuple[float, float, float]:
@@ -166,7 +178,11 @@ def fit_lexicon(sample: Sequence[tuple[str, int]], exceptions: Iterable[str] = (
 
 
 def toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """doc_id and the probability that the text is toxic, for every row; NULL texts count as empty."""
+    """doc_id and the probability that the text is toxic, for every row.
+
+    NULL texts count as empty, long ones are read whole, repeated rows get
+    equal scores, and an empty table gives an empty result.
+    """
 
     def start():
         return lambda texts: [pa.array([lexicon.score(t) for t in texts.to_pylist()], pa.float64())]
@@ -175,7 +191,10 @@ def toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, least: float = 0.7) -> DataFrame:
-    """The documents with a score below ``least``, with all their columns; NULL texts count as empty."""
+    """The documents with a score below ``least``, with all their columns.
+
+    NULL texts count as empty, and repeated rows stay or go together.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -47,6 +47,66 @@ def test_tiles_do_not_overlap_and_longest_go_first():
     assert decontaminate.tile(item, item, 3) == [(8, 0, 0)]
 
 
+def _plain_tiles(item: list, text: list, least: int) -> list:
+    """Greedy string tiling by trying every pair of places anew for each tile."""
+    item, text, tiles = list(item), list(text), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                n = 0
+                while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] is not None:
+                    n += 1
+                if n > best[0]:
+                    best = (n, i, j)
+        n, i, j = best
+        if n < least:
+            return tiles
+        tiles.append(best)
+        item[i : i + n] = text[j : j + n] = [None] * n
+
+
+def test_leaks_equal_plain_tiling_of_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    phrase = [f"common{i}" for i in range(12)]
+
+    def passage() -> list[str]:
+        return [f"w{n}" for n in rng.integers(0, 400, rng.integers(5, 12))]
+
+    items = [passage() + phrase + passage() for _ in range(8)] + [passage()[:n] for n in (1, 2, 3, 4)] + [phrase]
+    texts = []
+    for i in range(39):
+        item = items[i % len(items)]
+        cut = int(rng.integers(0, len(item)))
+        texts.append(passage() + item[cut:] + (passage() if i % 3 else []) + item[: max(0, cut - i % 4)] + phrase * (i % 2))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    expected = {}
+    for d, text in enumerate(texts):
+        for b, item in enumerate(items):
+            tiles = _plain_tiles(item, text, min(5, len(item)))
+            if sum(n for n, _, _ in tiles) / len(item) >= 0.8:
+                expected[d, b] = (sum(n for n, _, _ in tiles) / len(item), len(tiles))
+    found = {(r.doc_id, r.item_id): (r.coverage, r.tiles) for r in decontaminate.leaks(docs, benchmark).collect()}
+    assert found == expected and len(expected) > 39
+
+
+def test_a_phrase_that_all_share_is_left_out_of_the_join():
+    runs = np.arange(36)  # of a 40-word item, whose first 25 words all documents have
+    counts = {run: 1000 if run < 21 else 2 for run in range(36)}
+    kept = decontaminate.telling_runs(runs, counts, size=40, width=5, least_coverage=0.8)
+    assert kept and min(kept) >= 21
+    # Documents that share nothing else cannot hold a leak, so no run is worth a join.
+    assert decontaminate.telling_runs(runs, {run: 1000 for run in range(21)}, 40, 5, 0.8) == []
+
+
+def test_short_items_leak_whole_and_long_texts_are_read_to_the_end(spark):
+    texts = [f"{OTHER} one two three four {OTHER}", f"one two three {OTHER} four", "one two", f"{OTHER} " * 20_000 + "One, two three four."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "one two three four"), (2, "")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.coverage) for r in decontaminate.leaks(docs, benchmark).collect()} == {(0, 1, 1.0), (3, 1, 1.0)}
+
+
 PAGE = """<html><head><title>t</title></head><body><header><p>Site name</p></header><nav><a href="/">Home</a></nav>
 <div class="cookie-notice">We use cookies</div><div class="sidebar"><p>Older posts are listed here</p></div>
 <div class="post post-{n}"><h1>Head &amp; line</h1><p>First  <b>para</b>graph&nbsp;{n}<p>Second<br>one{more}

@@ -53,6 +53,47 @@ def test_disguised_words_match_and_exceptions_do_not():
         assert not list(lexicon.found(toxicity.fold(text))), text
 
 
+def test_runs_of_substitutes_and_odd_capitals_fold_to_letters():
+    for text, plain in {
+        "p155": "piss", "a$$hole": "asshole", "\U0001d401LORP": "blorp", "bl00d!": "blood!", "a55!": "ass!",
+        "in 2024": "in 2024", "x\n\ty\u00a0z": "x y z", "100 $": "100 $",
+    }.items():
+        assert toxicity.fold(text) == plain
+    assert toxicity.fold("0" * 300_000 + " !" * 300_000)  # in time proportional to the length
+
+
+def test_white_space_does_not_change_toxicity():
+    # "blorp" is a made-up insult.
+    lexicon = toxicity.Lexicon({"blorp": 5.0}, ["blorp fish"])
+    words = ["you", "blorp", "and", "blorp", "fish"] * 20
+    assert len({lexicon.score(gap.join(words)) for gap in (" ", "\n", "  \t", "\r\n")}) == 1
+
+
+def test_lexicon_matches_equal_a_plain_search():
+    rng = np.random.default_rng(3)
+
+    def made(letters: str, longest: int) -> str:
+        return "".join(rng.choice(list(letters), rng.integers(1, longest)))
+
+    for _ in range(300):
+        weights = {made("ab", 5): float(n) for n in range(6)}
+        phrases = [f"{made('ab', 4)} {made('ab', 4)}" for _ in range(3)]
+        text = toxicity.fold(made("aabb  ", 60))
+        expected = {}
+        for start in range(len(text)):
+            if text[start] == " " or (start and text[start - 1] != " "):
+                continue
+            entries = [e for e in weights if text.startswith(e, start)]
+            under = any(
+                (not at or text[at - 1] == " ") and text.startswith(p, at) and text[at + len(p) : at + len(p) + 1] in ("", " ")
+                for p in phrases
+                for at in range(max(0, start + 1 - len(p)), start + 1)
+            )
+            if entries and not under:
+                expected[start] = max(entries, key=len)
+        assert {start: entry for start, entry, _ in toxicity.Lexicon(weights, phrases).found(text)} == expected
+
+
 def test_pair_sum_identity():
     rng = np.random.default_rng(1)
     machine = quality.FactorisationMachine(0.5, rng.normal(size=9), rng.normal(size=(9, 3)))
@@ -110,6 +151,7 @@ def test_scores_of_empty_tables_and_long_texts(spark):
     ):
         assert scored.count() == 2
     assert quality.quality(docs.where("false"), machine, ["n_chars"]).count() == 0
+    assert toxicity.toxicity(docs.where("false"), toxicity.fit_lexicon([])).count() == 0
 
 
 def test_class_model_counts_and_gain(spark, folder):
