@@ -8,7 +8,9 @@ exceeds the limit is discarded; only survivors are compared bit by bit.
 
 Pairs are formed only inside buckets.  The bits are cut into blocks, three
 more than may differ, so any pair within the limit agrees on at least three
-whole blocks and meets in the bucket of those blocks: no link is lost.
+whole blocks and meets in the bucket of those blocks.  A pivot splits every
+bucket further, into cells of its distance.  Fingerprints close to the next
+cell also stand there as guests, so no link is lost.
 """
 
 from __future__ import annotations
@@ -85,8 +87,17 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
     """All pairs a < b of the distinct ``fp`` values that differ in 1 to ``max_distance`` bits."""
     table = distinct.select("fp", _pivot_table().alias("pivots"))
     masks = F.array(*(F.lit(m) for m in _block_masks(max_distance)))
-    keyed = table.select("fp", "pivots", F.posexplode(masks).alias("choice", "mask")).select(
-        "choice", F.col("fp").bitwiseAND(F.col("mask")).alias("bucket"), "fp", "pivots"
+    # Linked fingerprints stand in one cell or in two next to each other, as a cell is wider than ``max_distance``.
+    cell_width = 2 * max_distance + 2
+    turn = (8 * (F.col("choice") % len(PIVOTS))).cast("int")
+    distance = F.call_function("shiftrightunsigned", "pivots", turn).bitwiseAND(F.lit(255))
+    cell = F.floor(distance / cell_width)
+    guest = distance % cell_width >= cell_width - max_distance
+    keyed = (
+        table.select("fp", "pivots", F.posexplode(masks).alias("choice", "mask"))
+        .withColumn("cells", F.when(guest, F.array(cell, cell + 1)).otherwise(F.array(cell)))
+        .withColumn("bucket", F.col("fp").bitwiseAND(F.col("mask")))
+        .select("choice", "bucket", "fp", "pivots", F.posexplode("cells").alias("guest", "cell"))
     )
     a, b = keyed.alias("a"), keyed.alias("b")
 
@@ -94,7 +105,9 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = 3) -> DataFrame:
         return F.shiftrightunsigned(F.col(f"{side}.pivots"), 8 * i).bitwiseAND(F.lit(255))
 
     near = [F.abs(coordinate("a", i) - coordinate("b", i)) <= max_distance for i in range(len(PIVOTS))]
-    same_bucket = (F.col("a.choice") == F.col("b.choice")) & (F.col("a.bucket") == F.col("b.bucket"))
+    same_bucket = reduce(and_, (F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("choice", "bucket", "cell")))
+    # Two guests have met in the cell before.
+    same_bucket &= F.col("a.guest") + F.col("b.guest") < 2
     verified = F.bit_count(F.col("a.fp").bitwiseXOR(F.col("b.fp"))) <= max_distance
     return (
         a.join(b, same_bucket & (F.col("a.fp") < F.col("b.fp")) & reduce(and_, near) & verified)
