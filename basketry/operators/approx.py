@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.01
 # percentile_approx accuracy: the rank error is at most 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
+# Products that the frequent-items sketch tracks, times the share of lines that makes a product frequent.
+TRACKED_PER_SHARE = 100
 
 
 def approx_distinct_by_month(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -30,18 +34,24 @@ def approx_quantiles(facts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> Dat
 
 
 def heavy_hitters(items: DataFrame, share: float = 0.01) -> DataFrame:
-    """Products on at least ``share`` of the lines with a product, with their line counts.
+    """Products on at least ``share`` of the lines with a product, with their estimated line counts.
 
-    Counts are combined map-side, so the shuffle carries one row per product
-    and task however many lines there are; the cut sits halfway between
-    ``share`` and ``share / 2`` so it tolerates the stated estimate error.
-    The per-product counts are checkpointed, so the line total comes from
-    those stored rows instead of a second pass over the lines.
+    A frequent-items sketch of fixed size is filled in one pass and merged, so
+    neither memory nor shuffle grows with the number of products.  It tracks
+    enough products that a count is off by less than ``share`` / 10 of all
+    lines.  The cut sits halfway between ``share`` and ``share / 2``, so no
+    product above the one or below the other is misjudged.
     """
+    least = 0.75 * share
+    tracked = math.ceil(TRACKED_PER_SHARE / share)
+    sketch = F.call_function("approx_top_k", "product_id", F.lit(math.ceil(1 / least)), F.lit(tracked))
     lines = items.where(F.col("product_id").isNotNull())
-    per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate")).checkpoint()
-    total = per_product.agg(F.sum("lines_estimate")).first()[0] or 0
-    return per_product.where(F.col("lines_estimate") >= F.lit(0.75 * share * total))
+    return (
+        lines.agg(F.count(F.lit(1)).alias("lines"), sketch.alias("top"))
+        .select("lines", F.inline("top").alias("product_id", "lines_estimate"))
+        .where(F.col("lines_estimate") >= F.lit(least) * F.col("lines"))
+        .select("product_id", "lines_estimate")
+    )
 
 
 def bernoulli_orders(facts: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:

@@ -99,22 +99,26 @@ FROM claimed JOIN bought USING (item_id)
 CHANGES, CUSTOMER_RECORDS, CUSTOMER_ORDERS = "customer_change_feed", "customer_feed", "order_feed"
 
 
-def erase_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Erase deleted customers from the tables stored as ``<root>/<table>``; returns what changed per table.
+def erase_customers(spark: SparkSession, root: str, new_root: str) -> DataFrame:
+    """Write the tables ``<root>/<table>`` to ``new_root`` without deleted customers; returns what changed per table.
 
     Their records and earlier changes are removed, and their orders go to a
     pseudonym.  It is a digest of the id and a random key that exists only
     during this run, so nobody can find an order by hashing known ids.  The
-    deletions themselves stay, so a run that was cut short can be repeated.
+    deletions themselves stay.
+
+    The old tables are only read.  Once this returns, readers can switch to
+    the new folder and the old one can be retired; a run that was cut short is
+    repeated into another folder.  Nothing is stored besides the new tables,
+    so no other copy of an erased id is left behind.
     """
     changes = spark.read.parquet(f"{root}/{CHANGES}")
-    erased = history.erased_customers(changes).withColumn("_erased", F.lit(True)).checkpoint()
+    erased = history.erased_customers(changes).withColumn("_erased", F.lit(True))
     pseudonym = F.concat(F.lit("erased-"), F.sha2(F.concat(F.lit(secrets.token_hex(32)), "customer_id"), 256))
 
     report = []
     for table in (CUSTOMER_ORDERS, CUSTOMER_RECORDS, CHANGES):
-        path = f"{root}/{table}"
-        rows = spark.read.parquet(path)
+        rows = spark.read.parquet(f"{root}/{table}")
         hit = F.coalesce("_erased", F.lit(False))
         if table == CHANGES:
             hit = hit & (F.col("operation") != "delete")
@@ -125,19 +129,18 @@ def erase_customers(spark: SparkSession, root: str) -> DataFrame:
             kept = marked.withColumn("customer_id", F.when(F.col("_erased"), pseudonym).otherwise(F.col("customer_id")))
         else:
             kept = marked.where(~F.col("_erased"))
-        # The checkpoint holds the new rows safely while the table they come from is replaced.
-        kept.select(*rows.columns).checkpoint().write.mode("overwrite").parquet(path)
-        report.append((table, before, spark.read.parquet(path).count(), gone, people))
+        kept.select(*rows.columns).write.parquet(f"{new_root}/{table}")
+        report.append((table, before, spark.read.parquet(f"{new_root}/{table}").count(), gone, people))
     columns = "dataset string, rows_before long, rows_after long, rows_erased long, customers_erased long"
     return spark.createDataFrame(report, columns)
 
 
 def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
-    """Store orders, customers and their changes as tables, then erase deleted customers from them."""
+    """Store orders, customers and their changes as tables, then write them anew without deleted customers."""
     root = run_folder(spark, "customer_erasure")
     for table in (CHANGES, CUSTOMER_RECORDS, CUSTOMER_ORDERS):
-        read_stored(spark, folder, table).write.parquet(f"{root}/{table}")
-    return erase_customers(spark, root)
+        read_stored(spark, folder, table).write.parquet(f"{root}/before/{table}")
+    return erase_customers(spark, f"{root}/before", f"{root}/after")
 
 
 CUSTOMER_ERASURE_SQL = """

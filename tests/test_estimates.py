@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators import learn
+from basketry.operators import approx, learn
 from basketry.plans import analytics
 from basketry.plans.common import load_model
 
@@ -59,6 +59,16 @@ def test_heavy_hitters(spark, mid_dir):
     assert max(counts, key=counts.get) in got
 
 
+def test_heavy_hitters_among_very_many_products(spark):
+    # Every second line has a product of its own; the others share ten products.
+    product = F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(-(F.col("id") % 20)).cast("string")
+    items = spark.range(400_000).repartition(8).select(product.alias("product_id"))
+    found = {r.product_id: r.lines_estimate for r in approx.heavy_hitters(items).collect()}
+    assert set(found) == {str(-n) for n in range(1, 20, 2)}
+    assert all(abs(n - 20_000) <= 400 for n in found.values())
+    assert approx.heavy_hitters(items.where("false")).count() == 0
+
+
 def test_stratified_sample_sizes_and_repeatability(spark, mid_dir):
     facts = load_model(spark, mid_dir).order_facts
     strata = {}

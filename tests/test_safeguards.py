@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from basketry.operators.components import connected_components
 from basketry.operators.facts import OrderModel
+from basketry.operators.history import erased_customers
 from basketry.operators.profiles import column_profile
 from basketry.operators.quality import QualityGateError
 from basketry.operators.ranking import rank_within
+from basketry.plans import history
 from basketry.plans.common import load_model
 from basketry.plans.jobs import run_gated_batch
 from basketry.plans.maintenance import refresh_partitions, store_partitioned, upsert_customers
@@ -89,3 +91,19 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1100)] + [(5000, 5000), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(301)} | {i: 1000 for i in range(1000, 1100)}
+
+
+def test_erasure_writes_new_tables_and_leaves_the_old_ones(spark, small_dir, tmp_path):
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    tables = (history.CHANGES, history.CUSTOMER_RECORDS, history.CUSTOMER_ORDERS)
+    for table in tables:
+        spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{old}/{table}")
+    report = {r.dataset: r for r in history.erase_customers(spark, old, new).collect()}
+    erased = {r[0] for r in erased_customers(spark.read.parquet(f"{old}/{history.CHANGES}")).collect()}
+    assert erased and set(report) == set(tables)
+    for table in tables:
+        before, after = (spark.read.parquet(f"{root}/{table}") for root in (old, new))
+        assert before.count() == report[table].rows_before and after.count() == report[table].rows_after
+        assert after.schema == before.schema
+        left = after.where(after.customer_id.isin(*erased))
+        assert left.where("operation != 'delete'").isEmpty() if table == history.CHANGES else left.isEmpty()
