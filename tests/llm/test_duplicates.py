@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.llm import exact_dedup, simhash
 
@@ -93,6 +94,12 @@ def test_no_link_between_fingerprints_is_missed(spark):
     assert {(r.a, r.b) for r in simhash.fingerprint_links(table).collect()} == expected
 
 
+def test_fingerprints_are_not_broadcast(spark):
+    distinct = spark.range(100).select(F.xxhash64("id").alias("fp"))
+    plan = simhash.fingerprint_links(distinct)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_fingerprint_bit_needs_more_than_half_of_the_shingles():
     hashes = [simhash.xxhash.xxh64_intdigest(s, 42) for s in (b"a b c", b"b c d")]
     assert simhash.fingerprint(b"A b\tc\nd") == hashes[0] & hashes[1]
