@@ -97,6 +97,29 @@ def test_every_nearly_equal_pair_is_found(spark, max_edits):
     assert got == {pair for pair in expected if pair[2] <= max_edits}
 
 
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_every_nearly_equal_address_is_found(spark, max_edits):
+    # Made-up addresses: short, usual and very long names, each with some typing errors, also around the @.
+    rng = random.Random(11)
+    texts = set()
+    for size in [1, 2, 3, 4, *range(7, 12), 37, 38, 39, 40, 41, 90] * 3:
+        name = "".join(rng.choice("abcdefgh") for _ in range(size))
+        for host in ("example.com", "example.org", "b.c"):
+            texts.add(f"{name}@{host}")
+            for _ in range(4):
+                text = f"{name}{host}" if rng.random() < 0.3 else f"{name}@{host}"
+                for _ in range(rng.randint(0, 2)):
+                    i = rng.randrange(len(text))
+                    text = text[:i] + rng.choice(["", "x", text[i] + "y"]) + text[i + 1 :]
+                at = max(1, min(len(text) - 1, size + rng.randint(-2, 2)))
+                texts.add(text if "@" in text else f"{text[:at]}@{text[at:]}")
+    texts = {t for t in texts if t.count("@") == 1}
+    close = ((a, b) for a, b in combinations(sorted(texts), 2) if abs(len(a) - len(b)) <= max_edits)
+    expected = {(a, b, n) for a, b in close if (n := _edits(a, b)) <= max_edits}
+    table = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {tuple(r) for r in similarity.nearly_equal(table, "t", max_edits, mark="@").collect()} == expected
+
+
 def test_deliveries_applied_again_or_cut_otherwise_give_the_same_totals(spark):
     day = dt.date
     rows = [
