@@ -128,3 +128,12 @@ def test_late_orders_beyond_the_allowed_lateness_are_dropped(spark, landing):
     counts = streaming.count_orders_dropping_late(spark, source, root, allowed_lateness_days=30, max_files_per_trigger=1)
     got = {r.order_date.isoformat(): r.orders for r in counts.collect()}
     assert got == {"2024-01-01": 1, "2024-03-01": 1, "2024-02-01": 1}
+
+
+def test_weekly_windows_are_kept_on_disk(spark, small_dir):
+    root, setting = run_folder(spark, "test_weekly_state"), "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    streaming.keep_weekly_orders(spark, streaming._source(small_dir, ORDERS), root)
+    offsets = spark.read.text(f"{root}/_checkpoints/weekly/offsets")
+    assert not offsets.where(F.col("value").contains("RocksDBStateStoreProvider")).isEmpty()
+    assert spark.conf.get(setting) == before
