@@ -5,6 +5,7 @@ import math
 import os
 
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from basketry.operators import approx, learn
@@ -182,3 +183,16 @@ def test_recommendations_hit_later_purchases_far_above_chance(spark, mid_dir):
         .first()[0]
     )
     assert hit_customers >= 20 * chance
+
+
+def test_requests_for_recommendations_follow_basket_sizes(spark, monkeypatch):
+    # One customer has bought 40 products, the other thirty two each.
+    bought = [("c0", p) for p in range(40)] + [(f"c{c}", (c + i) % 41) for c in range(1, 31) for i in range(2)]
+    rows = [(f"o{i}", c, f"p{p}") for i, (c, p) in enumerate(bought)]
+    table = spark.createDataFrame(rows, "order_id string, customer_id string, product_id string")
+    asked, ask = [], ALSModel.recommendForUserSubset
+    monkeypatch.setattr(ALSModel, "recommendForUserSubset", lambda m, users, n: asked.append((users.count(), n)) or ask(m, users, n))
+    recs = learn.product_recommendations(table.drop("product_id"), table.drop("customer_id"), k=3)
+    assert sorted(asked) == [(1, 43), (30, 5)]
+    assert recs.join(table, ["customer_id", "product_id"], "left_semi").count() == 0
+    assert {r["count"] for r in recs.where("customer_id != 'c0'").groupBy("customer_id").count().collect()} == {3}
