@@ -24,6 +24,8 @@ from basketry.streaming.replay import OUT_OF_ORDER_DAYS, store_in_order
 
 CLAIM_DAYS = 60
 LAPSE_DAYS = 90
+# Groups in which customers are followed, each with one state.
+CUSTOMER_GROUPS = 2048
 # Files that one micro-batch reads of each stream.
 FILES_A_BATCH = 16
 _DAY, _DAY_MS = dt.timedelta(days=1), 86_400_000
@@ -95,25 +97,13 @@ FROM o FULL JOIN c ON o.order_id = c.order_id AND abs(o.arrived_on - c.return_da
 # ---------------------------------------------------------------- lapsed customers
 
 
-def _follow_customer(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, lapse_days: int = LAPSE_DAYS
-) -> Iterator[pd.DataFrame]:
-    """Advance one customer to the watermark's day; all days are counted from 1970.
+def _advance(customer: list, today: int, lapse_days: int) -> list[tuple[int, int]]:
+    """Bring one customer up to ``today``; returns the lapses found, each with the last order day before it.
 
-    The state holds the latest order day, whether the customer is lapsed, and
-    the arrivals of days that may still get more rows, one entry per day.
+    A customer is the latest order day, whether they are lapsed, and the
+    latest order day of every arrival day that may still get more rows.
     """
-    last, lapsed, days, orders = state.get if state.exists else (None, False, [], [])
-    waiting = dict(zip(days, orders, strict=True))
-    for batch in batches:
-        known = batch[batch["order_id"].notna() & batch["order_day"].notna()]
-        for day, order_day in known.groupby("arrival_day")["order_day"].max().items():
-            waiting[int(day)] = max(int(order_day), waiting.get(int(day), int(order_day)))
-    if key[0] is None:
-        return
-
-    now_ms = max(state.getCurrentWatermarkMs(), 0)
-    today = now_ms // _DAY_MS
+    last, lapsed, waiting = customer
     found = []
     for day in sorted(d for d in waiting if d < today):
         if last is not None and not lapsed and last + lapse_days < day:
@@ -129,35 +119,62 @@ def _follow_customer(
     if last is not None and not lapsed and last + lapse_days < today:
         found.append((last + lapse_days, last))
         lapsed = True
+    customer[:2] = last, lapsed
+    return found
+
 
-    state.update((last, lapsed, list(waiting), list(waiting.values())))
-    next_days = [*waiting, *([last + lapse_days] if last is not None and not lapsed else [])]
+def _follow_customers(
+    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, lapse_days: int = LAPSE_DAYS
+) -> Iterator[pd.DataFrame]:
+    """Advance a group of customers to the watermark's day; all days are counted from 1970."""
+    customers = {}
+    if state.exists:
+        for name, last, lapsed, days, orders in zip(*state.get, strict=True):
+            customers[name] = [last, lapsed, dict(zip(days, orders, strict=True))]
+    for batch in batches:
+        known = batch[batch["customer_id"].notna() & batch["order_day"].notna()]
+        rows = zip(known["customer_id"], known["arrival_day"].astype(int), known["order_day"].astype(int), strict=True)
+        for name, day, order_day in rows:
+            waiting = customers.setdefault(name, [None, False, {}])[2]
+            waiting[day] = max(order_day, waiting.get(day, order_day))
+    if not customers:
+        return
+
+    now_ms = max(state.getCurrentWatermarkMs(), 0)
+    found = [
+        (name, *days) for name, customer in customers.items() for days in _advance(customer, now_ms // _DAY_MS, lapse_days)
+    ]
+    last, lapsed, waiting = zip(*customers.values(), strict=True)
+    state.update((list(customers), list(last), list(lapsed), [list(w) for w in waiting], [list(w.values()) for w in waiting]))
+    next_days = [day for w in waiting for day in w]
+    next_days += [day + lapse_days for day, away in zip(last, lapsed, strict=True) if day is not None and not away]
     if next_days:
         state.setTimeoutTimestamp(max(min(next_days) * _DAY_MS, now_ms + 1))
     if found:
-        yield pd.DataFrame([(key[0], *days) for days in found], columns=["customer_id", "lapsed_day", "last_order_day"])
+        yield pd.DataFrame(found, columns=["customer_id", "lapsed_day", "last_order_day"])
 
 
 def report_lapsed(arrivals: DataFrame, root: str, out_of_order_days: int = OUT_OF_ORDER_DAYS) -> DataFrame:
     """Customers as they lapse: ``LAPSE_DAYS`` after their latest order, on the clock of a stream of order arrivals.
 
     A customer who orders again can lapse again.  Late rows with old orders
-    can start a lapse but not end one.
+    can start a lapse but not end one.  Customers are followed in groups, as
+    a call of Python for every single one would take most of the time.
     """
     rows = arrivals.select(
+        F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_GROUPS)).alias("customers"),
         "customer_id",
-        "order_id",
         F.unix_date("arrived_on").alias("arrival_day"),
-        F.unix_date(parse_day("order_date")).alias("order_day"),
+        F.when(F.col("order_id").isNotNull(), F.unix_date(parse_day("order_date"))).alias("order_day"),
         F.col("arrived_on").cast("timestamp").alias("arrived_at"),
     )
     lapses = (
         rows.withWatermark("arrived_at", f"{out_of_order_days} days")
-        .groupBy("customer_id")
+        .groupBy("customers")
         .applyInPandasWithState(
-            _follow_customer,
+            _follow_customers,
             "customer_id string, lapsed_day int, last_order_day int",
-            "last int, lapsed boolean, days array<int>, orders array<int>",
+            "names array<string>, last array<int>, lapsed array<boolean>, days array<array<int>>, orders array<array<int>>",
             "append",
             GroupStateTimeout.EventTimeTimeout,
         )

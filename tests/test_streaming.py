@@ -5,6 +5,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.streaming import waiting
+from basketry.streaming.io import stream_files
 from basketry.plans.analytics import DAILY_REVENUE_SQL
 from basketry.plans.common import load_model
 from basketry.sources.feeds import ITEMS, ORDERS, read_feed
@@ -137,3 +139,15 @@ def test_weekly_windows_are_kept_on_disk(spark, small_dir):
     offsets = spark.read.text(f"{root}/_checkpoints/weekly/offsets")
     assert not offsets.where(F.col("value").contains("RocksDBStateStoreProvider")).isEmpty()
     assert spark.conf.get(setting) == before
+
+
+def test_customers_of_one_group_lapse_on_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(waiting, "CUSTOMER_GROUPS", 1)
+    day = dt.date(2024, 1, 1)
+    rows = [("a", "o1", "2024-01-01", day), ("b", "o2", "2024-01-02", day + dt.timedelta(1)), ("a", "o3", "2024-05-01", dt.date(2024, 5, 1)),
+            ("b", None, "2024-03-01", dt.date(2024, 3, 1)), (None, None, None, dt.date(2024, 9, 1))]
+    arrivals = spark.createDataFrame(rows, "customer_id string, order_id string, order_date string, arrived_on date")
+    arrivals.write.parquet(f"{tmp_path}/arrivals")
+    found = waiting.report_lapsed(stream_files(spark, f"{tmp_path}/arrivals", arrivals.schema), str(tmp_path))
+    assert sorted((r.customer_id, str(r.lapsed_on), str(r.last_order_date)) for r in found.collect()) == [
+        ("a", "2024-03-31", "2024-01-01"), ("b", "2024-04-01", "2024-01-02")]
