@@ -86,3 +86,14 @@ def test_each_feed_is_read_once(spark, small_dir, monkeypatch, module, name, sca
     read = "\n".join(plans)
     found = {feed: len(re.findall(rf"Location: .*/{feed}\.parquet", read)) for feed in ("order_feed", "customer_feed", "order_item_feed")}
     assert {feed: n for feed, n in found.items() if n} == scans
+
+
+def test_repeated_items_are_removed_where_their_orders_meet(spark, small_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = [plan_text(getattr(facts, name)(spark, small_dir)) for name in ("matched_items",)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    for text in texts:
+        assert "hashpartitioning(item_id" not in text
