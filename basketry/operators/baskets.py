@@ -87,13 +87,13 @@ def frequent_category_sets(items: DataFrame, min_support: float = 0.02) -> DataF
 def top_products_by_category(items: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest line revenue per normalised category.
 
-    Lines are summed per raw category spelling and product first, so the join
-    with the normalised labels sees those sums and not the lines.
+    Lines are summed per raw category spelling and product first, so only
+    those sums, not the lines, have their labels normalised.
     """
     priced = items.where(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
     by_spelling = priced.groupBy("category", "product_id").agg(money_parts(line_value()).alias("_value"))
     revenue = (
-        with_normalised_label(by_spelling, "category", "category_norm")
+        by_spelling.withColumn("category_norm", normalised("category"))
         .groupBy("category_norm", "product_id")
         .agg(money_total("_value").alias("revenue"))
     )
