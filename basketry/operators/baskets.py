@@ -15,19 +15,6 @@ def line_value() -> F.Column:
     return F.col("quantity") * F.col("unit_price")
 
 
-def with_normalised_label(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Adds ``name``, the normalised form of text ``column``, without sending ``rows`` to Python.
-
-    Only the distinct spellings pass through the label UDF; the result joins
-    back on the raw text.  Adaptive execution broadcasts that mapping once its
-    measured size allows and shuffle-joins it otherwise.  NULL text matches
-    nothing and stays NULL.
-    """
-    spellings = rows.select(column).where(F.col(column).isNotNull()).distinct()
-    mapping = spellings.select(column, normalised(column).alias(name))
-    return rows.join(mapping, column, "left")
-
-
 def co_purchase_pairs(items: DataFrame, min_orders: int = 25) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` orders.
 
@@ -55,10 +42,10 @@ def co_purchase_pairs(items: DataFrame, min_orders: int = 25) -> DataFrame:
 
 def category_baskets(items: DataFrame) -> DataFrame:
     """Per order: the set of normalised categories of its lines, NULL left out; empty sets dropped."""
-    pairs = items.where(F.col("order_id").isNotNull()).select("order_id", "category").distinct()
+    labelled = items.where(F.col("order_id").isNotNull() & F.col("category").isNotNull())
+    # Labels are normalised where the lines are; a join with the distinct spellings would shuffle every line for it.
     return (
-        with_normalised_label(pairs, "category", "category_norm")
-        .where(F.col("category_norm").isNotNull())
+        labelled.select("order_id", normalised("category").alias("category_norm"))
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_set("category_norm")).alias("items"))
     )

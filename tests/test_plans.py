@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from basketry.operators import baskets
 from basketry.plans import analytics, conformed, facts, line_grain, order_grain
 
 
@@ -97,3 +98,10 @@ def test_repeated_items_are_removed_where_their_orders_meet(spark, small_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     for text in texts:
         assert "hashpartitioning(item_id" not in text
+
+
+def test_labels_are_normalised_without_a_join(spark):
+    items = spark.createDataFrame([("o1", " Toys"), ("o1", "toys"), ("o2", None)], "order_id string, category string")
+    found = baskets.category_baskets(items)
+    assert "Join" not in plan_text(found)
+    assert [tuple(r) for r in found.collect()] == [("o1", ["toys"])]
