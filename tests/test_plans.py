@@ -93,7 +93,7 @@ def test_repeated_items_are_removed_where_their_orders_meet(spark, small_dir):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        texts = [plan_text(getattr(facts, name)(spark, small_dir)) for name in ("matched_items",)]
+        texts = [plan_text(getattr(facts, name)(spark, small_dir)) for name in ("matched_items", "enriched_lines")]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     for text in texts:
