@@ -13,6 +13,7 @@ from basketry.operators import purchases, similarity
 from basketry.plans import incremental, shopping
 from basketry.plans.common import load_model
 from basketry.sources.storage import run_folder
+from basketry.streaming.io import settings
 
 
 def _follows(history: list[set[str]], pattern: tuple[str, ...]) -> bool:
@@ -137,3 +138,14 @@ def test_deliveries_applied_again_or_cut_otherwise_give_the_same_totals(spark):
         for first, last in cuts:
             incremental.apply_delivery(table.where(f"arrival_id BETWEEN {first} AND {last}"), f"part-{first}", store)
         assert {tuple(r) for r in incremental.monthly_revenue(spark, store).collect()} == expected
+
+
+def test_stored_orders_that_a_delivery_does_not_name_are_not_shuffled(spark):
+    row = (1, dt.date(2024, 1, 5), "a", "c", dt.date(2024, 1, 4), 10.0, 0.0)
+    columns = "arrival_id long, arrived_on date, order_id string, customer_id string, order_date date, total_amount double, discount_pct double"
+    store = run_folder(spark, "test_revenue")
+    for delivery in ("first", "second"):
+        incremental.apply_delivery(spark.createDataFrame([row], columns), delivery, store)
+    with settings(spark, incremental.FILTER_ENTRIES | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = incremental._changed(spark, store, "second")._jdf.queryExecution().executedPlan().toString()
+    assert "might_contain" in plan
