@@ -100,6 +100,11 @@ def test_fingerprints_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_of_documents_are_not_broadcast(spark, docs):
+    plan = simhash.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_fingerprint_bit_needs_more_than_half_of_the_shingles():
     hashes = [simhash.xxhash.xxh64_intdigest(s, 42) for s in (b"a b c", b"b c d")]
     assert simhash.fingerprint(b"A b\tc\nd") == hashes[0] & hashes[1]
