@@ -74,6 +74,19 @@ def test_refresh_drops_partitions_that_are_gone(spark):
     assert [(r.month, r.rows) for r in rows] == [(2, 1)]
 
 
+def _checkpoints(spark):
+    base = run_folder(spark, "test").removeprefix("file:").rsplit("/", 3)[0]
+    return {os.path.join(d, name) for d, names, _ in os.walk(base) for name in names if name.startswith("rdd-")}
+
+
+def test_a_refresh_stores_no_plain_rows(spark):
+    path, before = run_folder(spark, "test_refresh"), _checkpoints(spark)
+    rows = spark.createDataFrame([(1, 10), (2, 20)], "month int, n int")
+    store_partitioned(rows.where("month = 1"), path, ["month"])
+    assert sorted(map(tuple, refresh_partitions(spark, rows, path, ["month"]).collect())) == [(1, 1, False), (2, 1, True)]
+    assert _checkpoints(spark) == before
+
+
 def test_merging_without_the_previous_customer_table_fails(spark):
     delivery = spark.createDataFrame([("C1", "2020-01-01", "Peru", "gold", None)], CUSTOMERS.raw_schema)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
