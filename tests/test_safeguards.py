@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from basketry.operators import reports
 from basketry.operators.components import connected_components
 from basketry.operators.facts import OrderModel
 from basketry.operators.history import erased_customers
@@ -87,6 +88,13 @@ def test_a_refresh_stores_no_plain_rows(spark):
     assert _checkpoints(spark) == before
 
 
+def test_counted_lines_are_not_stored_as_plain_rows(spark):
+    before = _checkpoints(spark)
+    lines = spark.sql("SELECT 'o' || id AS order_id, 'i' AS item_id, 'c' AS customer_id, date_add(DATE '2024-01-01', 5 * CAST(id AS int)) AS order_date FROM range(3)")
+    assert sorted(r.rolling_7day_orders for r in reports.rolling_line_count(lines).collect()) == [1, 2, 2]
+    assert _checkpoints(spark) == before
+
+
 def test_merging_without_the_previous_customer_table_fails(spark):
     delivery = spark.createDataFrame([("C1", "2020-01-01", "Peru", "gold", None)], CUSTOMERS.raw_schema)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
