@@ -7,7 +7,10 @@ import re
 import pytest
 
 from basketry.operators import baskets
+from basketry.operators.facts import cached_model
+from basketry.operators.rolling import trailing_counts
 from basketry.plans import analytics, conformed, facts, line_grain, order_grain
+from basketry.plans.common import load_model
 
 
 def plan_text(df) -> str:
@@ -105,3 +108,21 @@ def test_labels_are_normalised_without_a_join(spark):
     found = baskets.category_baskets(items)
     assert "Join" not in plan_text(found)
     assert [tuple(r) for r in found.collect()] == [("o1", ["toys"])]
+
+
+def test_cached_rows_meet_by_order_without_another_shuffle(spark, small_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with cached_model(load_model(spark, small_dir)) as model:
+            assert all(rows.count() for rows in model.distinct_rows)
+            texts = [plan_text(frame) for frame in (model.orders_with_items, model.matched_items, model.orphan_returns)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert all("SortMergeJoin" in text and "ENSURE_REQUIREMENTS" not in text for text in texts)
+    assert not any(rows.storageLevel.useMemory for rows in model.distinct_rows)
+
+
+def test_trailing_counts_make_no_row_per_day_of_the_window(spark):
+    orders = spark.createDataFrame([("A", "2024-01-01")], "customer_id string, day string").selectExpr("customer_id", "date(day) AS day")
+    assert "sequence(" not in plan_text(trailing_counts(orders, "customer_id", "day"))
