@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.operators import reports, returns
 from basketry.operators.quality import quality_summary as summarise_quality
 from basketry.plans.common import load_model, sql_money_sum, with_feeds
+from basketry.sources.storage import stored
 
 
 def lifetime_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +42,8 @@ FROM spend
 
 def rolling_order_count(spark: SparkSession, folder: str) -> DataFrame:
     """Per enriched line, the customer's lines in the eight dates ending on its day."""
-    return reports.rolling_line_count(load_model(spark, folder).enriched_lines)
+    lines = load_model(spark, folder).enriched_lines.select("order_id", "item_id", "customer_id", "order_date")
+    return reports.rolling_line_count(stored(lines, "lines"))
 
 
 ROLLING_ORDER_COUNT_SQL = with_feeds(
